@@ -143,3 +143,27 @@ def exact_median(df: DataFrame, column: str) -> DataFrame:
     mids = indexed.filter((F.col("_i") == F.floor((F.col("_n") + 1) / 2))
                           | (F.col("_i") == F.ceil((F.col("_n") + 1) / 2)))
     return mids.agg(F.avg("_v").alias(column))
+
+
+def prefix_sums(df: DataFrame, order: Sequence[Column], sum_cols: Sequence[str],
+                suffix: str = "_cum") -> DataFrame:
+    """Running (inclusive) sums of ``sum_cols`` in ``order`` over the whole frame.
+
+    Rows are range-partitioned and sorted; each partition's totals (one row per
+    partition) become offsets, and the running sum inside a partition is a
+    window over that partition only.
+    """
+    sort_keys = list(order)
+    tagged = (df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
+              .withColumn("_pid", F.spark_partition_id()))
+    tagged = cut_lineage(tagged)
+    totals = tagged.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    w_all = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(w_all), F.lit(0))
+                                      .alias(f"_off_{c}") for c in sum_cols])
+    w = Window.partitionBy("_pid").orderBy(*sort_keys).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.select("*", *[F.sum(c).over(w).alias(f"_loc_{c}") for c in sum_cols])
+    out = local.join(F.broadcast(offsets), "_pid", "inner")
+    for c in sum_cols:
+        out = out.withColumn(f"{c}{suffix}", F.col(f"_off_{c}") + F.col(f"_loc_{c}"))
+    return out.drop("_pid", *[f"_off_{c}" for c in sum_cols], *[f"_loc_{c}" for c in sum_cols])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from procurisk.functions.columns import as_double, count_if, equals, is_in, is_late
 from procurisk.functions.ranking import exact_median, exact_quantile
+from procurisk.sources.schemas import DIM_SUPPLIERS, FACT_PURCHASE_ORDERS
 
 SCORE_MEANS = (("otd", "otd_score"), ("quality", "quality_score"), ("cost", "cost_score"),
                ("respons", "responsiveness_score"), ("sustain", "sustainability_score"),
@@ -31,6 +32,10 @@ NUMERIC_FEATURES = (
 # Categorical columns expanded into '<column>_<value>' indicators.
 ONE_HOT_COLUMNS = ("status", "risk_band", "category", "criticality")
 
+# Columns of an order-table row (order then supplier attributes) hashed for the split key.
+SPLIT_KEY_COLUMNS = tuple(FACT_PURCHASE_ORDERS.column_names) + tuple(
+    c for c in DIM_SUPPLIERS.column_names if c != "supplier_id")
+
 SUPPLIER_FEATURE_COLUMNS = (
     "otd", "quality", "cost", "respons", "sustain", "composite", "incidents", "n_disruptions",
     "disruption_loss", "avg_dis_duration", "n_downstream", "n_upstream", "n_critical_edges",
@@ -99,8 +104,7 @@ def order_model_table(orders: DataFrame, suppliers: DataFrame, products: DataFra
     hist = supplier_history(suppliers, scorecard, disruptions, network, as_of_year)
     prod = products.dropDuplicates().select("product_id", "criticality", "unit_cost_usd",
                                             "bom_components")
-    return (orders.dropDuplicates().join(hist.drop("country_code", "country_name"),
-                                         "supplier_id", "left")
+    return (orders.dropDuplicates().join(hist, "supplier_id", "left")
             .join(prod, "product_id", "left")
             .withColumn("is_late", is_late()))
 
@@ -121,14 +125,15 @@ def one_hot_vocabulary(df: DataFrame, columns=ONE_HOT_COLUMNS) -> list[tuple[str
 def order_feature_table(orders: DataFrame, suppliers: DataFrame, products: DataFrame,
                         scorecard: DataFrame, disruptions: DataFrame, network: DataFrame,
                         as_of_year: int = 2025, vocabulary=None,
-                        fill: dict | None = None) -> DataFrame:
+                        fill: dict | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Model-ready rows: 26 numeric features, a one-hot map and the late label.
 
     ``fill`` may carry previously fitted values (``p90`` value cut and
-    ``lead_median``) so new orders are featurised exactly as the training set.
+    ``lead_median``) so new orders are featurised exactly as the training set;
+    ``keep`` names source columns carried through after the label.
     """
     base = order_model_table(orders, suppliers, products, scorecard, disruptions, network,
-                             as_of_year)
+                             as_of_year).persist()
     if fill is None:
         p90 = exact_quantile(base, "total_value_usd", 0.9, "_p90")
         med = exact_median(base, "lead_time_days").withColumnRenamed("lead_time_days", "_lead_med")
@@ -164,4 +169,5 @@ def order_feature_table(orders: DataFrame, suppliers: DataFrame, products: DataF
         onehot = F.create_map().cast("map<string,int>")
     return base.select("po_id",
                        *[F.coalesce(feats[c], F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES],
-                       onehot.alias("onehot"), "is_late")
+                       onehot.alias("onehot"), "is_late",
+                       *[F.col(c).alias(f"src_{c}") for c in keep])
