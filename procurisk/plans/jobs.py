@@ -1,7 +1,8 @@
 """Batch jobs over a folder of raw tables: load, audit, validate and the SQL analysis report.
 
-Each job reads ``<in_dir>/<table>.parquet``, writes under ``out_dir`` and
-returns a small summary frame read back from what it wrote.
+Each job reads ``<in_dir>/<table>.parquet``, writes under ``out_dir`` (by
+default a new folder under the session's checkpoint location) and returns a
+small summary frame read back from what it wrote.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurisk.operators import disruptions, inventory, quality, suppliers
+from procurisk.session import scratch_path
 from procurisk.sources.schemas import ALL_TABLES, TABLE_NAMES
 from procurisk.sources.tables import (Tables, conform_schema, read_table, table_path,
                                       write_csv_table, write_json_document)
 
 
-def load_star_schema(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
+def load_star_schema(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the eight raw tables with their declared types, drop exact repeats, write them.
 
     Rows sharing a key but differing elsewhere are all kept; nothing is
@@ -23,6 +25,7 @@ def load_star_schema(spark: SparkSession, in_dir: str, out_dir: str) -> DataFram
     with its declared default.  Writing overwrites, so a rerun gives the same
     tables.  Returns (table_name, rows_read, rows_kept).
     """
+    out_dir = out_dir or scratch_path(spark, "load_star_schema")
     out = None
     for table in ALL_TABLES:
         raw = spark.read.parquet(table_path(in_dir, table.name))
@@ -38,19 +41,21 @@ def load_star_schema(spark: SparkSession, in_dir: str, out_dir: str) -> DataFram
     return out
 
 
-def data_quality_audit(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
+def data_quality_audit(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count violations of every declared rule and set offending rows aside.
 
     Writes ``quarantine/<table>`` (partitioned by rule) and ``violation_counts``.
     """
+    out_dir = out_dir or scratch_path(spark, "data_quality_audit")
     tables = {name: read_table(spark, in_dir, name) for name in TABLE_NAMES}
     counts = quality.data_quality_audit(tables, f"{out_dir}/quarantine")
     counts.write.mode("overwrite").parquet(f"{out_dir}/violation_counts")
     return spark.read.parquet(f"{out_dir}/violation_counts")
 
 
-def validate_purchase_orders(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
+def validate_purchase_orders(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write accepted orders to ``orders_clean`` and broken rows to ``orders_quarantine``."""
+    out_dir = out_dir or scratch_path(spark, "validate_purchase_orders")
     t = Tables(spark, in_dir)
     accepted, quarantined = quality.validate_purchase_orders(
         t.fact_purchase_orders, t.dim_suppliers, t.dim_products, t.dim_plants)
@@ -64,12 +69,13 @@ SQL_ANALYSES = ("supplier_shipment_delays", "risk_band_overview", "inventory_bot
                 "disruption_impact_top", "plant_inventory_health")
 
 
-def sql_analysis_report(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
+def sql_analysis_report(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the five saved analyses over the raw tables and export each as CSV.
 
     Also writes the inventory KPI document, plant bottleneck counts and the
     line-level stock positions.  Returns (query_name, result_rows).
     """
+    out_dir = out_dir or scratch_path(spark, "sql_analysis_report")
     t = Tables(spark, in_dir)
     results = {
         "supplier_shipment_delays": suppliers.supplier_shipment_delays(
