@@ -36,11 +36,14 @@ def row_index(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str
     """
     part = list(partition_by)
     sort_keys = [F.col(c).asc_nulls_last() for c in part] + list(order)
-    tagged = (df.repartitionByRange(*sort_keys)
-                .sortWithinPartitions(*sort_keys)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_mid", F.monotonically_increasing_id()))
+    # The input is read twice (range-bound sampling, then the checkpoint); keep it once.
+    src = df.persist()
+    tagged = (src.repartitionByRange(*sort_keys)
+                 .sortWithinPartitions(*sort_keys)
+                 .withColumn("_pid", F.spark_partition_id())
+                 .withColumn("_mid", F.monotonically_increasing_id()))
     tagged = cut_lineage(tagged)
+    src.unpersist()
     stats = (tagged.groupBy(*part, "_pid")
                    .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")))
     w = Window.partitionBy(*part).orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
@@ -121,8 +124,9 @@ def exact_quantile(df: DataFrame, column: str, q: float, name: str | None = None
     """
     name = name or column
     vals = df.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
-    n = vals.agg(F.count(F.lit(1)).alias("_n"))
-    indexed = row_index(vals, [F.col("_v").asc()], name="_i").crossJoin(F.broadcast(n))
+    indexed = row_index(vals, [F.col("_v").asc()], name="_i")
+    n = indexed.agg(F.count(F.lit(1)).alias("_n"))
+    indexed = indexed.crossJoin(F.broadcast(n))
     pos = (F.col("_n") - 1) * F.lit(q)
     lo_i = F.floor(pos) + 1
     picked = indexed.filter((F.col("_i") == lo_i) | (F.col("_i") == lo_i + 1))
@@ -138,8 +142,9 @@ def exact_quantile(df: DataFrame, column: str, q: float, name: str | None = None
 def exact_median(df: DataFrame, column: str) -> DataFrame:
     """One-row frame with the exact median of non-NULL ``column`` (mean of the middle two)."""
     vals = df.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
-    n = vals.agg(F.count(F.lit(1)).alias("_n"))
-    indexed = row_index(vals, [F.col("_v").asc()], name="_i").crossJoin(F.broadcast(n))
+    indexed = row_index(vals, [F.col("_v").asc()], name="_i")
+    n = indexed.agg(F.count(F.lit(1)).alias("_n"))
+    indexed = indexed.crossJoin(F.broadcast(n))
     mids = indexed.filter((F.col("_i") == F.floor((F.col("_n") + 1) / 2))
                           | (F.col("_i") == F.ceil((F.col("_n") + 1) / 2)))
     return mids.agg(F.avg("_v").alias(column))
@@ -154,9 +159,11 @@ def prefix_sums(df: DataFrame, order: Sequence[Column], sum_cols: Sequence[str],
     window over that partition only.
     """
     sort_keys = list(order)
-    tagged = (df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
+    src = df.persist()
+    tagged = (src.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
               .withColumn("_pid", F.spark_partition_id()))
     tagged = cut_lineage(tagged)
+    src.unpersist()
     totals = tagged.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     w_all = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(w_all), F.lit(0))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from procurisk.functions.columns import half_even
 from procurisk.functions.ranking import prefix_sums
+from procurisk.session import cut_lineage
 
 COST_FN = 12000.0   # cost of a late delivery that was not flagged (missed)
 COST_FP = 600.0     # cost of intervening on an order that would have been on time
@@ -34,12 +35,35 @@ def threshold_grid(n: int = 91, start: float = 0.05, stop: float = 0.95) -> list
     return grid
 
 
+def _thresholds_cleared(p: F.Column, grid: list[float]) -> F.Column:
+    """Number of grid thresholds ``t`` with ``t <= p`` (the grid is increasing, evenly spaced).
+
+    An arithmetic guess from the spacing is corrected by one step in either
+    direction against the exact grid values, so the count is exact without
+    comparing every row with every threshold.
+    """
+    n = len(grid)
+    start, step = grid[0], (grid[-1] - grid[0]) / (n - 1)
+    arr = F.array(*[F.lit(float(t)) for t in grid])
+    guess = F.least(F.greatest(F.floor((p - F.lit(start)) / F.lit(step)) + 1, F.lit(0)),
+                    F.lit(n)).cast("int")
+    # element_at is 1-based: threshold number k (0-based) is element k + 1.
+    below = F.when((guess > 0) & (F.element_at(arr, F.greatest(guess, F.lit(1))) > p), guess - 1)
+    above = F.when((guess < n) & (F.element_at(arr, F.least(guess + 1, F.lit(n))) <= p), guess + 1)
+    return F.when(p.isNull(), F.lit(0)).otherwise(F.coalesce(below, above, guess))
+
+
 def score_counts(scored: DataFrame, score: str, label: str = "is_late") -> DataFrame:
-    """One row per distinct non-NULL score: late (pos) and on-time (neg) rows."""
-    return (scored.filter(F.col(score).isNotNull())
-            .groupBy(F.col(score).cast("double").alias("s"))
-            .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
-                 F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("bigint").alias("neg")))
+    """One row per distinct non-NULL score: late (pos) and on-time (neg) rows.
+
+    The result (at most one row per distinct score) is checkpointed, so the
+    running sums and totals built on it do not re-read the orders.
+    """
+    counts = (scored.filter(F.col(score).isNotNull())
+              .groupBy(F.col(score).cast("double").alias("s"))
+              .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
+                   F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("bigint").alias("neg")))
+    return cut_lineage(counts)
 
 
 def _descending_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
@@ -101,6 +125,7 @@ def auc(scored: DataFrame, score: str, label: str = "is_late") -> DataFrame:
 def roc_auc(scored: DataFrame, late_score: str = "late_probability",
             anomaly_score: str = "anomaly_score", label: str = "is_late") -> DataFrame:
     """One row: areas under the ROC curve of the late probability and of the anomaly score."""
+    scored = scored.select(late_score, anomaly_score, label).persist()
     a = auc(scored, late_score, label).select(half_even("auc", 4).alias("auc_late"))
     b = auc(scored, anomaly_score, label).select(half_even("auc", 4).alias("auc_anomaly"))
     return a.crossJoin(b)
@@ -159,8 +184,7 @@ def threshold_sweep(scored: DataFrame, score: str = "late_probability", label: s
     """
     grid = thresholds or threshold_grid()
     spark = scored.sparkSession
-    arr = F.array(*[F.lit(float(t)) for t in grid])
-    bucket = F.size(F.filter(arr, lambda t: t <= F.col(score)))
+    bucket = _thresholds_cleared(F.col(score), grid)
     counts = (scored.select(F.coalesce(bucket, F.lit(0)).alias("b"),
                             (F.col(label) == 1).alias("late"))
               .groupBy("b").agg(F.count(F.when(F.col("late"), 1)).alias("late_n"),
