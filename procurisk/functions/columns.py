@@ -44,6 +44,20 @@ def equals(c: str | Column, value) -> Column:
     return F.coalesce(col(c) == F.lit(value), F.lit(False))
 
 
+def where_equals(c: str | Column, value) -> Column:
+    """Filter predicate ``c = value``; a NULL row is dropped exactly as with ``equals``.
+
+    Plain comparisons (unlike ``equals``, wrapped in ``coalesce``) can be pushed
+    into the Parquet scan.
+    """
+    return col(c) == F.lit(value)
+
+
+def where_in(c: str | Column, values) -> Column:
+    """Filter predicate ``c IN values`` that the scan can push down."""
+    return col(c).isin(list(values))
+
+
 def is_in(c: str | Column, values) -> Column:
     return F.coalesce(col(c).isin(list(values)), F.lit(False))
 

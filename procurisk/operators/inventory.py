@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurisk.functions.columns import (below_reorder, count_if, equals, half_even, half_up,
-                                         is_in, millions, pct)
+                                         is_in, millions, pct, where_equals)
 from procurisk.functions.ranking import exact_median, group_sizes, ntile, rank
 
 REPLENISH_CRITICAL = "CRITICAL — below safety stock"
@@ -56,7 +56,7 @@ def replenishment_list(inventory: DataFrame, plants: DataFrame, products: DataFr
     line below reorder point take part.
     """
     lines = inventory_lines(inventory, plants, products).filter(below_reorder())
-    delivered = (orders.filter(equals("status", "Delivered"))
+    delivered = (orders.filter(where_equals("status", "Delivered"))
                  .select("product_id", "po_id", "supplier_id")
                  .join(lines.select("product_id").distinct(), "product_id", "left_semi"))
     sup = suppliers.select("supplier_id", "supplier_name", "lead_time_days")
@@ -77,7 +77,8 @@ def replenishment_suppliers_distinct(inventory: DataFrame, orders: DataFrame,
     """Each line below reorder point with the distinct suppliers that delivered its product."""
     lines = inventory.dropDuplicates().filter(below_reorder()).select(
         "inventory_id", "plant_id", "product_id", "current_stock", "reorder_point")
-    per_supplier = (orders.filter(equals("status", "Delivered") & F.col("supplier_id").isNotNull())
+    per_supplier = (orders.filter(where_equals("status", "Delivered")
+                                  & F.col("supplier_id").isNotNull())
                     .join(lines.select("product_id").distinct(), "product_id", "left_semi")
                     .dropDuplicates()
                     .groupBy("product_id", "supplier_id")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurisk.functions.columns import count_if, equals, half_up, millions
+from procurisk.functions.columns import count_if, equals, half_up, millions, where_equals
 from procurisk.session import cut_lineage
 
 SUPPLIER_KEYS = ["supplier_id", "supplier_name", "continent", "tier", "risk_band"]
@@ -68,7 +68,7 @@ def dependency_chains(network: DataFrame, max_hops: int = 4) -> DataFrame:
     already occurs in the path text as a substring.
     """
     edges = _edges(network)
-    walk = edges.filter(equals("_crit", "Y")).select(
+    walk = edges.filter(where_equals("_crit", "Y")).select(
         F.col("_src").alias("root"), F.lit(1).alias("hop"), F.col("_src").alias("path"),
         F.col("_dst").alias("end_node"), F.col("_type").alias("dependency_type"),
         F.col("_flow").alias("flow"))
@@ -92,7 +92,7 @@ def dependency_chains(network: DataFrame, max_hops: int = 4) -> DataFrame:
 def dependency_chains_full_path(network: DataFrame, max_hops: int = 4) -> DataFrame:
     """Walks from a critical-path edge that keep every node and never revisit a supplier."""
     edges = _edges(network).filter(F.col("_src").isNotNull() & F.col("_dst").isNotNull())
-    walk = edges.filter(equals("_crit", "Y") & (F.col("_src") != F.col("_dst"))).select(
+    walk = edges.filter(where_equals("_crit", "Y") & (F.col("_src") != F.col("_dst"))).select(
         F.lit(1).alias("hop"), F.array("_src", "_dst").alias("nodes"),
         F.col("_dst").alias("end_node"), F.col("_type").alias("dependency_type"),
         F.col("_flow").alias("flow"))
@@ -121,7 +121,7 @@ def dependency_reach(network: DataFrame, max_rounds: int = 10000) -> DataFrame:
     with the distinct critical edges and keeps only (source, supplier) pairs
     not reached before, so every pair is produced once at its fewest hops.
     """
-    steps = (network.filter(equals("is_critical_path", "Y")
+    steps = (network.filter(where_equals("is_critical_path", "Y")
                             & F.col("source_supplier_id").isNotNull()
                             & F.col("target_supplier_id").isNotNull())
              .select(F.col("source_supplier_id").alias("_a"), F.col("target_supplier_id").alias("_b"))
