@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurisk.functions.columns import as_double, count_if, equals, is_in, is_late
+from procurisk.functions.columns import as_double, equals, is_in, is_late
 from procurisk.functions.ranking import exact_median, exact_quantile
 from procurisk.sources.schemas import DIM_SUPPLIERS, FACT_PURCHASE_ORDERS
 

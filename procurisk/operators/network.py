@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurisk.functions.columns import count_if, equals, half_up, millions, where_equals
+from procurisk.functions.columns import count_if, equals, millions, where_equals
 from procurisk.session import cut_lineage
 
 SUPPLIER_KEYS = ["supplier_id", "supplier_name", "continent", "tier", "risk_band"]

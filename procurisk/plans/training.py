@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurisk.functions.ranking import exact_median, exact_quantile
 from procurisk.models.late_delivery import LateDeliveryModel, expand
 from procurisk.models.split import stratified_split
-from procurisk.operators import evaluation, features, mart, scoring, stats, disruptions
+from procurisk.operators import disruptions, evaluation, features, mart, scoring, stats
 from procurisk.sources.tables import Tables, write_csv_table, write_json_document
 
 SRC = [f"src_{c}" for c in features.SPLIT_KEY_COLUMNS]
@@ -145,7 +146,6 @@ def score_new_orders(spark: SparkSession, in_dir: str, model_dir: str, scored_di
     appended to the scored table and to the BI fact with keys after the
     current largest ``po_key``.  Returns the appended fact rows.
     """
-    from pyspark.sql.utils import AnalysisException
     tables = Tables(spark, in_dir)
     model = LateDeliveryModel.load(spark, model_dir)
     prepared = prepare(tables, vocabulary=model.vocabulary, fill=model.fill)
