@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from procurisk.functions.columns import (below_reorder, count_if, equals, half_even, half_up,
                                          is_in, millions, pct, where_equals)
-from procurisk.functions.ranking import exact_median, group_sizes, ntile, rank
+from procurisk.functions.ranking import exact_median, group_sizes, ntile_from_index, row_index
 
 REPLENISH_CRITICAL = "CRITICAL — below safety stock"
 REPLENISH_WARNING = "WARNING — below reorder point"
@@ -102,14 +102,17 @@ def stock_quartiles(inventory: DataFrame) -> DataFrame:
     """
     base = inventory.select("inventory_id", "plant_id", "product_id", "days_of_stock")
     order = [F.col("days_of_stock").asc_nulls_last(), F.col("inventory_id").asc_nulls_last()]
-    q = ntile(base, 4, order, ["plant_id"], name="stock_quartile")
-    r = rank(q, [F.col("days_of_stock").asc_nulls_last()], ["days_of_stock"], ["plant_id"],
-             name="_rank", tie_break=[F.col("inventory_id").asc_nulls_last()])
-    r = group_sizes(r, ["plant_id"], "_n")
+    idx = group_sizes(row_index(base, order, ["plant_id"], "_i"), ["plant_id"], "_n")
+    # Rank by days of stock alone: ties (NULLs included) share the lowest number.
+    firsts = idx.groupBy("plant_id", "days_of_stock").agg(F.min("_i").alias("_rank")).select(
+        F.col("plant_id").alias("_rp"), F.col("days_of_stock").alias("_rd"), "_rank")
+    out = idx.join(firsts, idx["plant_id"].eqNullSafe(firsts["_rp"])
+                   & idx["days_of_stock"].eqNullSafe(firsts["_rd"]), "inner")
     pr = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(
         (F.col("_rank") - 1).cast("double") / (F.col("_n") - 1).cast("double"))
-    return r.select("inventory_id", "plant_id", "product_id", "days_of_stock",
-                    "stock_quartile", pr.alias("pct_rank"))
+    return out.select("inventory_id", "plant_id", "product_id", "days_of_stock",
+                      ntile_from_index(F.col("_i"), F.col("_n"), 4).alias("stock_quartile"),
+                      pr.alias("pct_rank"))
 
 
 def inventory_bottlenecks(inventory: DataFrame, plants: DataFrame, products: DataFrame,

@@ -15,7 +15,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurisk.functions.columns import count_if, equals, half_up
@@ -98,9 +98,11 @@ def merge_purchase_orders(current: DataFrame, updates: DataFrame, key: str = "po
     cols = current.columns
     upd = updates
     if sequence:
-        w = Window.partitionBy(key).orderBy(F.col(sequence).desc())
-        upd = (upd.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-               .drop("_r", sequence))
+        # Latest version per key as an aggregate (combined map-side), so a key
+        # with very many copies never lands whole in one task.
+        latest = upd.groupBy(key).agg(
+            F.max_by(F.struct(*[c for c in cols if c != key]), F.col(sequence)).alias("_v"))
+        upd = latest.select(key, "_v.*")
     kept = current.join(upd.select(key).distinct(), key, "left_anti")
     return kept.unionByName(upd.select(*cols))
 
