@@ -114,40 +114,47 @@ def rank(df: DataFrame, order: Sequence[Column], value_cols: Sequence[str],
     return out.withColumn(name, F.col(name).cast("int"))
 
 
+def _value_at_ranks(df: DataFrame, column: str, ranks: dict[str, Column]) -> DataFrame:
+    """One row with the value at each 1-based rank of the sorted non-NULL values.
+
+    Values are first counted per distinct value (combined map-side, so a value
+    repeated on a large share of the rows collapses to one row), then running
+    counts over the distinct values locate each rank.  ``ranks`` maps output
+    names to expressions of ``_n``, the number of non-NULL values.
+    """
+    counts = (df.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
+              .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
+    cum = prefix_sums(counts, [F.col("_v").asc()], ["_c"])
+    n = cum.agg(F.sum("_c").alias("_n"))
+    located = cum.crossJoin(F.broadcast(n))
+    lo = F.col("_c_cum") - F.col("_c")
+    picks = [F.max(F.when((lo < r) & (r <= F.col("_c_cum")), F.col("_v"))).alias(name)
+             for name, r in ranks.items()]
+    return located.agg(*picks, F.max("_n").alias("_n"))
+
+
 def exact_quantile(df: DataFrame, column: str, q: float, name: str | None = None) -> DataFrame:
     """One-row frame with the exact ``q`` quantile of non-NULL ``column``.
 
     Linear interpolation between the closest ranks (position ``(n - 1) * q``),
-    as SQL ``percentile_cont``.  Values are numbered in order across many
-    tasks, so no single buffer holds them all; only the two neighbouring values
-    are read.  The result keeps the column's type when it is decimal.
+    as SQL ``percentile_cont``.  The result keeps the column's type when it is
+    decimal.
     """
     name = name or column
-    vals = df.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
-    indexed = row_index(vals, [F.col("_v").asc()], name="_i")
-    n = indexed.agg(F.count(F.lit(1)).alias("_n"))
-    indexed = indexed.crossJoin(F.broadcast(n))
     pos = (F.col("_n") - 1) * F.lit(q)
-    lo_i = F.floor(pos) + 1
-    picked = indexed.filter((F.col("_i") == lo_i) | (F.col("_i") == lo_i + 1))
-    agg = picked.agg(
-        F.max(F.when(F.col("_i") == lo_i, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_i") == lo_i + 1, F.col("_v"))).alias("_hi"),
-        F.max(pos - F.floor(pos)).alias("_frac"))
-    value = F.when(F.col("_hi").isNull() | (F.col("_frac") == 0), F.col("_lo")).otherwise(
-        F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac"))
-    return agg.select(value.alias(name))
+    lo_rank = F.floor(pos) + 1
+    picked = _value_at_ranks(df, column, {"_lo": lo_rank, "_hi": lo_rank + 1})
+    frac = (F.col("_n") - 1) * F.lit(q) - F.floor((F.col("_n") - 1) * F.lit(q))
+    value = F.when(F.col("_hi").isNull() | (frac == 0), F.col("_lo")).otherwise(
+        F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac)
+    return picked.select(value.alias(name))
 
 
 def exact_median(df: DataFrame, column: str) -> DataFrame:
     """One-row frame with the exact median of non-NULL ``column`` (mean of the middle two)."""
-    vals = df.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
-    indexed = row_index(vals, [F.col("_v").asc()], name="_i")
-    n = indexed.agg(F.count(F.lit(1)).alias("_n"))
-    indexed = indexed.crossJoin(F.broadcast(n))
-    mids = indexed.filter((F.col("_i") == F.floor((F.col("_n") + 1) / 2))
-                          | (F.col("_i") == F.ceil((F.col("_n") + 1) / 2)))
-    return mids.agg(F.avg("_v").alias(column))
+    picked = _value_at_ranks(df, column, {"_a": F.floor((F.col("_n") + 1) / 2),
+                                          "_b": F.ceil((F.col("_n") + 1) / 2)})
+    return picked.select(((F.col("_a") + F.col("_b")) / 2).alias(column))
 
 
 def prefix_sums(df: DataFrame, order: Sequence[Column], sum_cols: Sequence[str],
