@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from procurisk.operators import disruptions, inventory, quality, suppliers
 from procurisk.session import scratch_path
 from procurisk.sources.schemas import ALL_TABLES, TABLE_NAMES
-from procurisk.sources.tables import (Tables, conform_schema, read_table, table_path,
-                                      write_csv_table, write_json_document)
+from procurisk.sources.tables import (Tables, conform_schema, export_query_pack, read_table,
+                                      table_path, write_csv_table, write_json_document)
 
 
 def load_star_schema(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,10 +88,10 @@ def sql_analysis_report(spark: SparkSession, in_dir: str, out_dir: str | None =
         "plant_inventory_health": inventory.plant_inventory_health(
             t.fact_inventory_buffer, t.dim_plants),
     }
+    paths = export_query_pack({n: results[n].coalesce(1) for n in SQL_ANALYSES}, out_dir)
     out = None
     for name in SQL_ANALYSES:
-        path = f"{out_dir}/sql_{name}"
-        write_csv_table(results[name].coalesce(1), path)
+        path = paths[name]
         row = spark.read.option("header", True).csv(path).agg(
             F.count(F.lit(1)).alias("result_rows")).select(F.lit(name).alias("query_name"),
                                                           "result_rows")

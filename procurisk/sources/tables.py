@@ -101,3 +101,25 @@ class Tables:
     def distinct(self, name: str) -> DataFrame:
         """The table with rows equal in every column kept once."""
         return self[name].dropDuplicates()
+
+
+def register_tables(spark: SparkSession, data_dir: str, names=None) -> DataFrame:
+    """Register the tables of ``data_dir`` as temporary views (replacing any of the same name)
+    so they can be queried with ``spark.sql``; returns (table_name, rows) per view."""
+    out = None
+    for name in names or TABLES:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        row = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def export_query_pack(results: dict[str, DataFrame], path: str, prefix: str = "sql_") -> dict[str, str]:
+    """Write each named result as a CSV export ``<path>/<prefix><name>``; returns the locations."""
+    written = {}
+    for name, df in results.items():
+        target = f"{path.rstrip('/')}/{prefix}{name}"
+        write_csv_table(df, target)
+        written[name] = target
+    return written
