@@ -111,7 +111,7 @@ def link_within_keys(keys: np.ndarray, prints: np.ndarray, links: Links, max_bit
     left, distance = np.flatnonzero(sizes > 1), 1
     while len(left := left[place[left] + distance < sizes[left]]):
         a, b = prints[left], prints[left + distance]
-        near = np.bitwise_count(a ^ b) <= max_bits
+        near = np.bitwise_count((a ^ b).view(np.uint64)) <= max_bits
         links.add(a[near], b[near])
         distance += 1
 

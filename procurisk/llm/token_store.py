@@ -30,7 +30,7 @@ WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 COUNTS = 60 // WIDTHS
 VALUE_BITS = np.uint64((1 << 60) - 1)
 BLOCK_TOKENS = 1 << 18
-CACHED_PIECES = 700_000
+CACHED_PIECES = 500_000
 
 BLOCKS = "shard int, start long, doc_id array<long>, n_tokens array<long>, words binary"
 
