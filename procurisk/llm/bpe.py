@@ -27,7 +27,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-CACHED_PIECES, CACHED_WORDS = 500_000, 1_000_000
+CACHED_PIECES, CACHED_WORDS = 400_000, 700_000
 """What a worker process remembers before it starts afresh: some 100 to 200 MB each."""
 
 
