@@ -26,8 +26,20 @@ def half_even(c: str | Column, places: int = 0) -> Column:
 
 
 def millions(c: str | Column, places: int = 2, rounding=half_up) -> Column:
-    """Exact ``c / 1e6`` for a decimal (or integer) amount, rounded, as double."""
-    return rounding(col(c) / F.lit(1000000), places)
+    """``c / 1e6`` of a decimal (or integer) amount, rounded once, as double.
+
+    The amount is rounded where its digits are exact, before the division.
+    """
+    return rounding(c, places - 6) / F.lit(1e6)
+
+
+def mean(c: str | Column) -> Column:
+    """Mean of a decimal column of up to two places, precise enough to be rounded once.
+
+    ``avg`` of a decimal keeps four more places than the column, and rounding
+    that again can cross a tie.  The quotient here has 13 places.
+    """
+    return F.try_divide(F.sum(col(c)).cast("decimal(20,2)"), F.count(col(c)).cast("decimal(10,0)"))
 
 
 def as_double(c: str | Column) -> Column:

@@ -60,7 +60,7 @@ def supplier_history(suppliers: DataFrame, scorecard: DataFrame, disruptions: Da
     """Distinct supplier rows with all their attributes plus the model features."""
     sc = (scorecard.dropDuplicates().filter(F.col("supplier_id").isNotNull())
           .groupBy("supplier_id")
-          .agg(*[F.avg(src).cast("double").alias(name) for name, src in SCORE_MEANS],
+          .agg(*[F.try_divide(F.sum(src).cast("double"), F.count(src)).alias(name) for name, src in SCORE_MEANS],
                F.sum("incidents_reported").alias("incidents")))
     dis = (disruptions.dropDuplicates().filter(F.col("supplier_id").isNotNull())
            .groupBy("supplier_id")

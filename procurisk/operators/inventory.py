@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurisk.functions.columns import (below_reorder, count_if, equals, half_even, half_up,
-                                         is_in, millions, pct, where_equals)
+                                         is_in, mean, millions, pct, where_equals)
 from procurisk.functions.ranking import exact_median, group_sizes, ntile_from_index, row_index
 
 REPLENISH_CRITICAL = "CRITICAL — below safety stock"
@@ -37,7 +37,7 @@ def shortage_by_criticality(inventory: DataFrame, plants: DataFrame,
          .groupBy("plant_name", "continent", "product_category", "criticality")
          .agg(count_if(equals("is_shortage_risk", "Y")).alias("shortage_items"),
               F.count(F.lit(1)).alias("total_items"),
-              F.avg("days_of_stock").alias("_dos"),
+              mean("days_of_stock").alias("_dos"),
               F.min("days_of_stock").alias("min_days_of_stock")))
     return g.select("plant_name", "continent", "product_category", "criticality",
                     "shortage_items", "total_items",
@@ -133,7 +133,7 @@ def plant_inventory_health(inventory: DataFrame, plants: DataFrame) -> DataFrame
          .agg(F.count(F.lit(1)).alias("sku_lines"),
               count_if(equals("is_shortage_risk", "Y")).alias("shortage_skus"),
               count_if(below_reorder()).alias("below_reorder"),
-              F.avg("days_of_stock").alias("_dos")))
+              mean("days_of_stock").alias("_dos")))
     return g.select("plant_name", "country_name", "sku_lines", "shortage_skus", "below_reorder",
                     half_up("_dos", 1).alias("avg_days_of_stock")
                     ).orderBy(F.col("shortage_skus").desc(), "plant_name")

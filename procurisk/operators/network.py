@@ -114,7 +114,7 @@ def dependency_chains_full_path(network: DataFrame, max_hops: int = 4) -> DataFr
                       "dependency_type", millions("flow", 2).alias("flow_usd_m"))
 
 
-def dependency_reach(network: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def dependency_reach(network: DataFrame) -> DataFrame:
     """Suppliers reachable along critical-path edges at any depth, and the farthest hop count.
 
     Breadth-first expansion per source: each round joins the newest frontier
@@ -133,7 +133,7 @@ def dependency_reach(network: DataFrame, max_rounds: int = 10000) -> DataFrame:
     frontier = cut_lineage(frontier)
     reached = frontier
     rounds = 1
-    while rounds < max_rounds and not frontier.isEmpty():
+    while not frontier.isEmpty():
         nxt = (frontier.join(steps, frontier["node"] == steps["_a"], "inner")
                .select("src", F.col("_b").alias("node"))
                .filter(F.col("node") != F.col("src")).distinct()

@@ -64,9 +64,9 @@ def holdout_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_orders_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model, _ = trained(spark, data_dir)
+    _, model, raw = trained(spark, data_dir)
     root = scratch_path(spark, "score_new_orders_weekly")
-    model.save(spark, f"{root}/models")
+    training.save_for_refresh(spark, model, raw, f"{root}/models")
     return training.score_new_orders(spark, data_dir, f"{root}/models", f"{root}/scored",
                                      f"{root}/fact")
 
@@ -75,7 +75,7 @@ def build_report_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model, raw = trained(spark, data_dir)
     out = scratch_path(spark, "build_report_workbook")
     return training.build_report_workbook(spark, data_dir, out, training.risk_scored(raw),
-                                          model.importances(spark))
+                                          model.importances(spark), training.held_out_metrics(raw))
 
 
 def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,4 +38,5 @@ def open_disruptions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_ops.upsert_in_arrival_order(Tables(spark, data_dir).fact_purchase_orders)
+    return stream_ops.upsert_in_arrival_order(
+        Tables(spark, data_dir, conform=False).fact_purchase_orders)

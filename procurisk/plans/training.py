@@ -137,49 +137,71 @@ def holdout_threshold_sweep(raw: DataFrame) -> DataFrame:
     return evaluation.threshold_sweep(raw.filter(F.col("in_test")))
 
 
+def save_for_refresh(spark: SparkSession, model: LateDeliveryModel, raw: DataFrame, model_dir: str) -> None:
+    """Save the models with the anomaly bounds of their first load, so that later weeks stay comparable."""
+    low, high = scoring.anomaly_bounds(raw).first()
+    model.fill = {**model.fill, "anomaly_min": low, "anomaly_max": high}
+    model.save(spark, model_dir)
+
+
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first load."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _not_in(rows: DataFrame, table: DataFrame | None) -> DataFrame:
+    return rows if table is None else rows.join(table.select("order_version").distinct(), "order_version", "left_anti")
+
+
 def score_new_orders(spark: SparkSession, in_dir: str, model_dir: str, scored_dir: str,
                      fact_dir: str) -> DataFrame:
-    """Weekly refresh: score orders not yet in the scored table with the saved models.
+    """Weekly refresh: score the orders that came since the last run with the saved models.
 
-    New rows are order-table rows whose content is not in ``scored_dir`` yet;
-    they are scored with the saved scaling, forests and fill values and
-    appended to the scored table and to the BI fact with keys after the
-    current largest ``po_key``.  Returns the appended fact rows.
+    An order row is new if no earlier one equals it in every column, so a
+    correction is scored as well; ``order_version`` is the digest that tells.  New
+    rows go to the scored table, and from there whatever the BI fact lacks goes to
+    the fact, with keys after its largest.  A run after a stop completes both;
+    one with nothing new adds nothing.  Returns the fact rows added.
     """
     tables = Tables(spark, in_dir)
     model = LateDeliveryModel.load(spark, model_dir)
-    prepared = prepare(tables, vocabulary=model.vocabulary, fill=model.fill)
-    raw = model.score(prepared.expanded, keep=["po_id", "is_late", "in_test", *SRC])
-    raw = raw.select(*[F.col(f"src_{c}").alias(c) for c in scoring.ORDER_COLUMNS if c != "po_id"],
-                     "po_id", "is_late", "late_probability", "anomaly_score")
-    try:
-        existing = spark.read.parquet(scored_dir).select(*scoring.ORDER_COLUMNS).distinct()
-        cond = [raw[c].eqNullSafe(existing[c]) for c in scoring.ORDER_COLUMNS]
-        new = raw.join(existing, cond, "left_anti")
-    except AnalysisException:
-        new = raw
-    scored_new = scoring.risk_score_orders(new)
-    scored_new.write.mode("append").parquet(scored_dir)
-    try:
-        max_key = spark.read.parquet(fact_dir).agg(F.max("po_key")).first()[0] or 0
-    except AnalysisException:
-        max_key = 0
-    appended = mart.scored_fact(spark.read.parquet(scored_dir).join(
-        scored_new.select("po_id").distinct(), "po_id", "left_semi")).withColumn(
-        "po_key", F.col("po_key") + F.lit(max_key))
-    appended.write.mode("append").parquet(fact_dir)
-    return spark.read.parquet(fact_dir).filter(F.col("po_key") > max_key)
+    orders = tables.fact_purchase_orders.dropDuplicates()
+    version = F.sha2(F.to_json(F.struct(*orders.columns), {"ignoreNullFields": "false"}), 256)
+    new = _not_in(orders.withColumn("order_version", version), _written(spark, scored_dir))
+    feats = features.order_feature_table(
+        new, tables.dim_suppliers, tables.dim_products, tables.fact_supplier_scorecard, tables.fact_disruptions,
+        tables.fact_supplier_network, vocabulary=model.vocabulary, fill=model.fill,
+        keep=(*features.SPLIT_KEY_COLUMNS, "order_version"))
+    carried = ["po_id", "is_late", *SRC, "src_order_version"]
+    raw = model.score(expand(feats, model.vocabulary, keep=carried), keep=carried)
+    raw = raw.select("*", *[F.col(f"src_{c}").alias(c) for c in (*scoring.ORDER_COLUMNS, "order_version") if c != "po_id"])
+    bounds = spark.createDataFrame([(model.fill["anomaly_min"], model.fill["anomaly_max"])], "_amin double, _amax double")
+    scoring.risk_score_orders(raw, bounds=bounds, keep=("order_version",)).write.mode("append").parquet(scored_dir)
+
+    fact = _written(spark, fact_dir)
+    last = 0 if fact is None else fact.agg(F.coalesce(F.max("po_key"), F.lit(0))).first()[0]
+    added = mart.scored_fact(_not_in(spark.read.parquet(scored_dir), fact), keep=("order_version",))
+    added.withColumn("po_key", F.col("po_key") + last).write.mode("append").parquet(fact_dir)
+    return spark.read.parquet(fact_dir).filter(F.col("po_key") > last)
 
 
 def build_report_workbook(spark: SparkSession, in_dir: str, out_dir: str, scored: DataFrame,
-                          importance: DataFrame) -> DataFrame:
-    """Write the six report sheets as CSV tables; returns (sheet, rows)."""
+                          importance: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Write the six report sheets as CSV tables; returns (sheet, rows).
+
+    The KPI sheet ends with ``metrics``, one row of held-out model metrics.
+    """
     tables = Tables(spark, in_dir)
     order_tbl = features.order_table(tables.fact_purchase_orders, tables.dim_suppliers)
     sup_rows = features.supplier_history(tables.dim_suppliers, tables.fact_supplier_scorecard,
                                          tables.fact_disruptions, tables.fact_supplier_network)
     kpis = mart.run_kpis(scored, tables.fact_purchase_orders, tables.dim_suppliers,
-                         tables.fact_disruptions)
+                         tables.fact_disruptions).crossJoin(F.broadcast(metrics))
     sheets = {
         "kpi_summary": kpis.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))

@@ -53,8 +53,9 @@ def read_csv_table(spark: SparkSession, path: str, table: str | None = None) ->
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV export with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite a CSV export with a header row; blanks around a text are part of it."""
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_parquet_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

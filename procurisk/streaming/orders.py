@@ -108,11 +108,11 @@ def merge_purchase_orders(current: DataFrame, updates: DataFrame, key: str = "po
 
 
 def upsert_in_arrival_order(orders: DataFrame, key: str = "po_id") -> DataFrame:
-    """Apply all order rows in arrival (file) order as upserts: the latest version per key wins.
+    """Apply all order rows of a file scan in order of arrival as upserts: the latest version per key wins.
 
-    The arrival position comes from ``monotonically_increasing_id`` taken
-    right at the scan, which grows with file position within each file split.
+    Rows arrive file by file, by modification time and then name, and in a file
+    from top to bottom.  ``orders`` must come straight from a Parquet scan.
     """
-    seq = orders.withColumn("_seq", F.monotonically_increasing_id())
-    empty = orders.limit(0)
-    return merge_purchase_orders(empty, seq, key, "_seq")
+    seq = orders.withColumn("_seq", F.struct("_metadata.file_modification_time", "_metadata.file_path",
+                                             "_metadata.row_index"))
+    return merge_purchase_orders(orders.limit(0), seq, key, "_seq")
