@@ -41,7 +41,7 @@ def test_network_counts(spark):
     hub = network.network_hubs(named, net).first()
     assert (hub.supplier_id, hub.total_degree) == ("B", 3)
     deepest = network.network_bottlenecks(named, net).first()
-    assert deepest.supplier_id == "B" and 2 in deepest
+    assert (deepest.supplier_id, deepest.times_depended_on) == ("B", 2)
 
 
 def test_chronic_suppliers_need_more_than_two_events(spark):
