@@ -13,9 +13,11 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,9 @@ WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 COUNTS = 60 // WIDTHS
 VALUE_BITS = np.uint64((1 << 60) - 1)
 BLOCK_TOKENS = 1 << 18
-CACHED_PIECES = 500_000
+CACHED_PIECES, CACHED_WORDS = 300_000, 500_000
+"""What a worker process remembers before it starts afresh."""
+OTHER_SPACE = re.compile(r"[^\S \n]|\0")
 
 BLOCKS = "shard int, start long, doc_id array<long>, n_tokens array<long>, words binary"
 
@@ -40,7 +44,9 @@ def pack(values: np.ndarray) -> bytes:
     values = values.astype(np.uint64)
     n = len(values)
     width = np.zeros(n + 64, np.uint8)  # zeros behind the end fill up the last word
-    width[:n] = np.searchsorted(np.uint64(1) << np.arange(61, dtype=np.uint64), values, side="right")
+    top = values.max(initial=0)
+    width[:n] = (np.frexp(values.astype(float))[1] if top < 1 << 53 else  # the exponent is the number of bits
+                 np.searchsorted(np.uint64(1) << np.arange(61, dtype=np.uint64), values, side="right"))
     # the widest of the next 1, 2, 4, ... 32 values, from each value on
     widest = [width]
     for step in (1, 2, 4, 8, 16):
@@ -90,29 +96,51 @@ def unpack(data: bytes, n: int) -> np.ndarray:
     return out[:n]
 
 
-class PieceEncoder:
-    """Encodes texts with a tokenizer that treats each word with the space before it alone.
+class PieceEncoder(dict):
+    """Encodes texts with a byte-level tokenizer, looking up the pieces that it has met before.
 
-    Pieces met before are looked up.  Texts with white space other than blanks
-    and line feeds are encoded in one piece.
+    Such a tokenizer never joins a word with what stands before the white space in
+    front of it, nor with punctuation behind it.  So a text is cut before each blank
+    and line feed, and a new piece without its closing punctuation is often known.
+    Texts with other or longer white space, or with special tokens, are encoded whole.
     """
 
     def __init__(self, spec: str) -> None:
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(spec)
-        self.known: dict[str, bytes] = {}
-
-    def fresh(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words: dict[str, bytes] = {}
+
+    def fresh(self, text: str) -> bytes:
+        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return array("I", ids).tobytes()
+
+    def word(self, text: str) -> bytes:
+        if text not in self.words:
+            self.words[text] = self.fresh(text)
+        return self.words[text]
+
+    def __missing__(self, piece: str) -> bytes:
+        stem = piece.rstrip(punctuation)
+        if stem[-1:].isalnum() and stem != piece:
+            ids = self.word(stem) + self.word(piece[len(stem):])
+        else:
+            ids = self.word(piece)
+        self[piece] = ids
+        return ids
+
+    def is_plain(self, text: str) -> bool:
+        blanks = text.replace("\n", " ")
+        return not ("   " in blanks or blanks.endswith("  ") or any(s in text for s in self.special) or OTHER_SPACE.search(text))
 
     def encode(self, text: str) -> np.ndarray:
-        if re.search(r"[^\S \n]", text):
-            return np.frombuffer(self.fresh([text])[0], "<u4")
-        pieces = re.findall(r"[ \n]*[^ \n]+|[ \n]+", text)
-        if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        if new := list(set(pieces).difference(self.known)):
-            self.known.update(zip(new, self.fresh(new)))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
+        if not self.is_plain(text):
+            return np.frombuffer(self.fresh(text), "<u4")
+        for known, most in ((self, CACHED_PIECES), (self.words, CACHED_WORDS)):
+            if len(known) > most:
+                known.clear()
+        pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<u4")
 
 
 @lru_cache(maxsize=2)

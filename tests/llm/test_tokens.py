@@ -29,6 +29,15 @@ def test_same_ids_and_texts_as_the_library(name):
         assert own.decode(np.array(ids, np.int64)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_known_pieces_give_the_same_ids():
+    spec = open(tokenizer("byte_bpe_50k.json")).read()
+    library, own = Tokenizer.from_str(spec), token_store.PieceEncoder(spec)
+    draw = random.Random(6)
+    parts = ["a", "B", "é", "²", " ", " ", "\n", ".", ",,", "'s", "\t", "\0", "\u0301", "<|endoftext|>", "|>", "日"]
+    for text in ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(5000)]:
+        assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_encode_whole(spark, documents):
     path = tokenizer("word_bpe_49k.json")
     rows = documents.withColumn("ids", bpe.encode(F.col("text"), path)).withColumn("back", bpe.decode(F.col("ids"), path)).collect()
