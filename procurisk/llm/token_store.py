@@ -32,7 +32,7 @@ WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 COUNTS = 60 // WIDTHS
 VALUE_BITS = np.uint64((1 << 60) - 1)
 BLOCK_TOKENS = 1 << 18
-CACHED_PIECES, CACHED_WORDS = 300_000, 500_000
+CACHED_PIECES, CACHED_WORDS = 120_000, 250_000
 """What a worker process remembers before it starts afresh."""
 OTHER_SPACE = re.compile(r"[^\S \n]|\0")
 
