@@ -39,7 +39,12 @@ def mean(c: str | Column) -> Column:
     ``avg`` of a decimal keeps four more places than the column, and rounding
     that again can cross a tie.  The quotient here has 13 places.
     """
-    return F.try_divide(F.sum(col(c)).cast("decimal(20,2)"), F.count(col(c)).cast("decimal(10,0)"))
+    return mean_of(F.sum(col(c)), F.count(col(c)))
+
+
+def mean_of(total: Column, n: Column) -> Column:
+    """The same mean from a sum and a number of values."""
+    return F.try_divide(total.cast("decimal(20,2)"), n.cast("decimal(10,0)"))
 
 
 def as_double(c: str | Column) -> Column:

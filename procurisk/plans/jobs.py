@@ -110,14 +110,28 @@ def column_profile(spark: SparkSession, in_dir: str) -> DataFrame:
                                    for name in TABLE_NAMES})
 
 
-def standardized_columns(spark: SparkSession, in_dir: str) -> DataFrame:
-    """Per table and column: the standardised name and type after money parsing."""
+def standardized_columns(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every table with snake-case column names and money texts as numbers.
+
+    Returns, per column of the written tables, its old and new name, its type,
+    the rows, the values that are not NULL, and how many texts were no number
+    and became NULL.
+    """
+    out_dir = out_dir or scratch_path(spark, "standardize_columns")
     out = None
     for name in TABLE_NAMES:
         raw = read_table(spark, in_dir, name, conform=False)
-        std = quality.standardize_columns(raw)
-        rows = [(name, src, dst, dtype) for src, (dst, dtype) in zip(raw.columns, std.dtypes)]
-        df = spark.createDataFrame(rows, "table_name string, source_column string, "
-                                         "column_name string, data_type string")
-        out = df if out is None else out.unionByName(df)
+        path = table_path(out_dir, name)
+        quality.standardize_columns(raw).write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        before = raw.agg(*[F.count(F.col(f"`{c}`")).alias(f"_before{i}") for i, c in enumerate(raw.columns)])
+        after = written.agg(F.count(F.lit(1)).alias("rows"),
+                            *[F.count(c).alias(f"_after{i}") for i, c in enumerate(written.columns)])
+        columns = F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(old).alias("source_column"), F.lit(new).alias("column_name"),
+                     F.lit(dtype).alias("data_type"), F.col("rows"), F.col(f"_after{i}").alias("values"),
+                     (F.col(f"_before{i}") - F.col(f"_after{i}")).alias("not_parsed"))
+            for i, (old, (new, dtype)) in enumerate(zip(raw.columns, written.dtypes))])
+        found = before.crossJoin(after).select(F.explode(columns).alias("c")).select("c.*")
+        out = found if out is None else out.unionByName(found)
     return out

@@ -2,11 +2,15 @@
 
 import datetime as dt
 import os
+import statistics
 from decimal import Decimal
 
-from procurisk.operators import disruptions, network, scoring, suppliers
-from procurisk.plans import training
-from procurisk.sources.tables import Tables, read_csv_table, write_csv_table
+import pytest
+
+from procurisk.operators import disruptions, network, scoring, stats, suppliers
+from procurisk.plans import jobs, training
+from procurisk.sources.schemas import TABLE_NAMES
+from procurisk.sources.tables import Tables, read_csv_table, read_table, write_csv_table
 from procurisk.streaming.orders import upsert_in_arrival_order
 
 from .test_cases import edges, frame, supplier
@@ -29,6 +33,46 @@ def test_mean_is_rounded_once(spark):
     assert found.first().avg_defect_pct == 0.0
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_delay_spread_counts_orders_once_per_supplier_row(spark, copies):
+    delays = [2, 4, 4, 6, 9]
+    late = frame(spark, "fact_purchase_orders", [order(i, delay_days=d) for i, d in enumerate([*delays, 0, None])])
+    rows = supplier(spark)
+    for _ in range(copies - 1):
+        rows = rows.unionByName(supplier(spark))
+    found = stats.lead_time_volatility(rows, late).first()
+    spread = statistics.stdev(delays * copies)
+    assert (found.avg_actual_delay, found.effective_lead_time, found.sample_orders) == (5.0, 15.0, 5 * copies)
+    assert found.delay_stddev == round(spread, 1) and found.delay_cv_pct == round(spread * 20, 1)
+
+
+def test_late_share_joins_suppliers_of_one_name(spark):
+    two = supplier(spark).unionByName(supplier(spark, supplier_id="S2"))
+    rows = [order(i, supplier_id="S2" if i % 3 else "S1", delay_days=i, on_time_delivery="N" if i < 3 else "Y") for i in range(12)]
+    found = suppliers.supplier_shipment_delays(frame(spark, "fact_purchase_orders", [*rows, order(99, supplier_id=None)]), two)
+    assert [(r.total_orders, r.late_orders, r.late_pct, r.avg_delay_days) for r in found.collect()] == [(12, 3, 25.0, 5.5)]
+
+
+def test_distinct_products_per_supplier(spark):
+    rows = [order(i, product_id=p) for i, p in enumerate(["A", "A", "B", None])] + [order(9, supplier_id=None)]
+    found = stats.distinct_products_per_supplier_approx(frame(spark, "fact_purchase_orders", rows))
+    assert {tuple(r) for r in found.collect()} == {("S1", 4, 2), (None, 1, 0)}
+
+
+def test_standard_columns_are_written(spark, sf001, tmp_path):
+    """One table has made-up headings and money texts."""
+    for name in TABLE_NAMES:
+        read_table(spark, sf001, name).limit(5).write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+    texts = spark.createDataFrame([("P1", "$1,234.50"), ("P2", "(12.00)"), ("P3", "none")], ["Plant ID", "Annual Output (USD)"])
+    texts.write.mode("overwrite").parquet(str(tmp_path / "in" / "dim_plants.parquet"))
+    found = jobs.standardized_columns(spark, str(tmp_path / "in"), str(tmp_path / "out")).filter("table_name = 'dim_plants'")
+    assert {(r.column_name, r.rows, r["values"], r.not_parsed) for r in found.collect()} == {
+        ("plant_id", 3, 3, 0), ("annual_output_usd", 3, 2, 1)}
+    back = spark.read.parquet(str(tmp_path / "out" / "dim_plants.parquet"))
+    assert {r.plant_id: r.annual_output_usd for r in back.collect()} == {
+        "P1": Decimal("1234.50"), "P2": Decimal("-12.00"), "P3": None}
+
+
 def test_reach_follows_long_chains_and_cycles(spark):
     chain = [(f"A{i}", f"A{i + 1}", "Y") for i in range(12)] + [("C1", "C2", "Y"), ("C2", "C1", "Y")]
     found = {r.supplier_id: (r.reachable, r.max_hops) for r in network.dependency_reach(edges(spark, chain)).collect()}
