@@ -153,11 +153,11 @@ def is_aside(element: str) -> bool:
     return tag in ASIDE_TAGS or bool(names)
 
 
-def content_paths(wrapper: list) -> list[str]:
-    """Paths of the elements whose text slots make up the article.
+def content_paths(wrapper: list) -> tuple[list[str], list[str]]:
+    """Paths of the elements whose text slots can make up the article.
 
-    These lie in ``article`` or ``main`` elements if the site has any, else
-    anywhere but in page headers; never in menus, adverts and the like.
+    First those in ``article`` or ``main`` elements, then those anywhere else but
+    in page headers; none lie in menus, adverts and the like.
     """
     found: dict[bool, list[str]] = {True: [], False: []}
 
@@ -169,10 +169,15 @@ def content_paths(wrapper: list) -> list[str]:
                 walk(child, f"{path}/{child[0]}", inside or child[0] in CONTENT)
 
     walk(wrapper, "", False)
-    return sorted(set(found[True] or found[False]))
+    return sorted(set(found[True])), sorted(set(found[False]))
 
 
-def main_text(html: str, paths: set[str]) -> str:
+def main_text(html: str, inner: set[str], outer: set[str]) -> str:
+    """The article of a page: what it has at the ``inner`` paths or, if that is nothing, at the ``outer`` ones."""
+    return text_at(html, inner) or text_at(html, outer)
+
+
+def text_at(html: str, paths: set[str]) -> str:
     """Text of the slots at ``paths``: a line per block, white space within it as one blank."""
     lines, parts, path = [], [], [""]
     for kind, value in stream(html):
@@ -195,7 +200,7 @@ def host(url: Column) -> Column:
 
 
 def infer_rules(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(host, paths): where each host's wrapper has the article.  Pages without a host share one wrapper."""
+    """(host, inner, outer): where each host's wrapper can have the article.  Pages without a host share one wrapper."""
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, list] = {}
 
@@ -217,19 +222,21 @@ def infer_rules(pages: DataFrame, url: str = "url", html: str = "html") -> DataF
         first, *rest = (json.loads(w.as_py()) for w in group["wrapper"])
         for wrapper in rest:
             first = merge(first, wrapper)
-        return pa.table({"host": group["host"][:1], "paths": pa.array([content_paths(first)], pa.list_(pa.string()))})
+        inner, outer = (pa.array([paths], pa.list_(pa.string())) for paths in content_paths(first))
+        return pa.table({"host": group["host"][:1], "inner": inner, "outer": outer})
 
     return (pages.select(host(F.col(url)).alias("host"), html).mapInArrow(merged, "host string, wrapper string")
-            .groupBy("host").applyInArrow(joined, "host string, paths array<string>"))
+            .groupBy("host").applyInArrow(joined, "host string, inner array<string>, outer array<string>"))
 
 
 def extract_text(pages: DataFrame, rules: DataFrame, url: str = "url", html: str = "html", text: str = "text") -> DataFrame:
     """``pages`` with ``text`` added (or replaced): the article, empty if there is none or the page is null."""
     @arrow_udf("string")
-    def read(htmls: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([main_text(h.as_py() or "", set(p.as_py() or ())) for h, p in zip(htmls, paths)], pa.string())
+    def read(htmls: pa.Array, inner: pa.Array, outer: pa.Array) -> pa.Array:
+        return pa.array([main_text(h.as_py() or "", set(i.as_py() or ()), set(o.as_py() or ()))
+                         for h, i, o in zip(htmls, inner, outer)], pa.string())
 
-    rules = rules.select(F.col("host").alias("_site"), F.col("paths").alias("_paths"))
+    rules = rules.select(F.col("host").alias("_site"), F.col("inner").alias("_inner"), F.col("outer").alias("_outer"))
     rules = F.broadcast(rules) if rules.count() <= BROADCAST_HOSTS else rules
     return pages.join(rules, host(F.col(url)) == F.col("_site"), "left").withColumn(
-        text, read(F.col(html), F.col("_paths"))).drop("_site", "_paths")
+        text, read(F.col(html), F.col("_inner"), F.col("_outer"))).drop("_site", "_inner", "_outer")

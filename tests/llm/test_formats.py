@@ -20,6 +20,18 @@ def test_main_text(spark):
     assert found == {1: head, 2: head + "\nsix\nseven", 3: "Only text", 4: "", 5: "", 6: "cut off <b"}
 
 
+def texts_of(spark, *htmls, url="https://a.example/"):
+    """The main texts of made-up pages of one site, in order."""
+    table = spark.createDataFrame([(i, url, h) for i, h in enumerate(htmls)], "page_id long, url string, html string")
+    return [r.text for r in pages.extract_text(table, pages.infer_rules(table)).orderBy("page_id").collect()]
+
+
+def test_pages_of_one_site_differ_in_layout(spark):
+    laid_out = "<article><p>In an article</p></article><p>Beside it</p>", "<div><p>In a plain block</p></div>"
+    for url in "https://a.example/", None:
+        assert texts_of(spark, *laid_out, url=url) == ["In an article", "In a plain block"]
+
+
 def test_wrappers_have_optional_and_repeated_groups():
     one, two = (pages.page_wrapper(h) for h in ("<div><p>a</p><p>b</p></div>", "<div><h2>x</h2><p>a</p></div>"))
     (name, _, _, parts), = pages.merge(one, two)[3]
