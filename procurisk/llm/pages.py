@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -33,10 +34,13 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "del", "dfn", "e
           "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
 VOID = {"area", "base", "col", "embed", "hr", "input", "link", "meta", "param", "source", "track"}
 # an element that ends when one of the same kind begins
-SIBLINGS = [{"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
+SIBLINGS = [{"head", "body"}, {"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 NEVER_IN_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
               "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 CONTENT = {"article", "main"}
+NEVER_ASIDE = {"html", "body"} | CONTENT
+AROUND_PAGES = {"form", "head"}
+"""Asides that on some sites hold the whole page: all of it is one form, or the head has no end."""
 ASIDE_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select"} | RAW
 ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies",
                "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share",
@@ -78,7 +82,7 @@ def stream(html: str) -> Iterator[tuple[str, str]]:
             yield from close_to(len(open_tags) - 1 - open_tags[::-1].index("p"))
         elif open_tags and any(tag in s and open_tags[-1] in s for s in SIBLINGS):
             yield from close_to(len(open_tags) - 1)
-        names = {n for m in NAMED.finditer(rest) for n in re.split(r"[\W_]+", (m[1] or m[2] or m[3] or "").lower())}
+        names = {n for m in NAMED.finditer(rest) for n in (m[1] or m[2] or m[3] or "").lower().split()}
         yield "open", ".".join([tag, *sorted(names & ASIDE_NAMES)])
         open_tags.append(tag)
         if tag in RAW:  # its text is no markup
@@ -148,51 +152,84 @@ def page_wrapper(html: str) -> list:
     return stack[0]
 
 
-def is_aside(element: str) -> bool:
+def is_aside(element: str, inside: bool) -> bool:
+    """Whether an element is no part of the text around it; a header is one unless it is ``inside`` an article."""
     tag, *names = element.split(".")
-    return tag in ASIDE_TAGS or bool(names)
+    if tag in NEVER_ASIDE:
+        return False
+    return tag in ASIDE_TAGS or any(n != "header" for n in names) or not inside and "header" in (tag, *names)
 
 
-def content_paths(wrapper: list) -> tuple[list[str], list[str]]:
-    """Paths of the elements whose text slots can make up the article.
+def part_of_page(path: str) -> str | None:
+    """What text right in the last element of ``path`` can be.
 
-    First those in ``article`` or ``main`` elements, then those anywhere else but
-    in page headers; none lie in menus, adverts and the like.
+    "inner" is text of an ``article`` or ``main`` element and "outer" text
+    elsewhere.  "enclosed" text is in an aside that may hold the article
+    itself.  None stands for menus, adverts and the like.
     """
-    found: dict[bool, list[str]] = {True: [], False: []}
-
-    def walk(part: list, path: str, inside: bool) -> None:
-        for child in part[3]:
-            if child[0] == TEXT:
-                found[inside].append(path)
-            elif not is_aside(child[0]) and (inside or child[0] != "header"):
-                walk(child, f"{path}/{child[0]}", inside or child[0] in CONTENT)
-
-    walk(wrapper, "", False)
-    return sorted(set(found[True])), sorted(set(found[False]))
-
-
-def main_text(html: str, inner: set[str], outer: set[str]) -> str:
-    """The article of a page: what it has at the ``inner`` paths or, if that is nothing, at the ``outer`` ones."""
-    return text_at(html, inner) or text_at(html, outer)
-
-
-def text_at(html: str, paths: set[str]) -> str:
-    """Text of the slots at ``paths``: a line per block, white space within it as one blank."""
-    lines, parts, path = [], [], [""]
-    for kind, value in stream(html):
+    elements = path.split("/")[1:]
+    tags = [e.split(".")[0] for e in elements]
+    content = [i for i, tag in enumerate(tags) if tag in CONTENT]
+    first, last = (content[0], content[-1]) if content else (len(tags), -1)
+    main = max((i for i in content if tags[i] == "main"), default=-1)
+    asides = [i for i, e in enumerate(elements) if is_aside(e, i > first)
+              and i > main and not (i < last and tags[i] in AROUND_PAGES)]
+    if not asides:
+        return "inner" if content else "outer"
+    return "enclosed" if all(i < last or tags[i] in AROUND_PAGES for i in asides) else None
+
+
+def content_paths(wrapper: list) -> dict[str, str]:
+    """Paths of the elements whose text slots can make up the article, with the part of the page that they are."""
+    found: dict[str, str] = {}
+
+    def walk(element: list, path: str) -> None:
+        for child in element[3]:
+            if child[0] != TEXT:
+                walk(child, f"{path}/{child[0]}")
+            elif part := part_of_page(path):
+                found[path] = part
+
+    walk(wrapper, "")
+    return found
+
+
+def lines(html: str) -> Iterator[tuple[str, str]]:
+    """The events of ``stream`` with a text per block, its white space as single blanks; blank ones are left out."""
+    parts: list[str] = []
+    for kind, value in (*stream(html), ("end", "")):
         if kind == "text":
-            if path[-1] in paths:
-                parts.append(unescape(value))
+            parts.append(unescape(value))
             continue
-        lines.append("".join(parts))
-        parts = []
+        if line := " ".join("".join(parts).split()):
+            yield "text", line
+        parts.clear()
+        if kind != "end":
+            yield kind, value
+
+
+def main_text(html: str, slots: dict[str, str]) -> str:
+    """The article of a page, a line per block."""
+    found, path = [], [""]
+    for kind, value in lines(html):
         if kind == "open":
             path.append(f"{path[-1]}/{value}")
-        else:
+        elif kind == "close":
             path.pop()
-    lines.append("".join(parts))
-    return "\n".join(line for line in (" ".join(x.split()) for x in lines) if line)
+        elif path[-1] in slots:
+            found.append((slots[path[-1]], value))
+    return "\n".join(article(found))
+
+
+def article(found: list[tuple[str, str]]) -> list[str]:
+    """The lines of the article among those ``found``, each with its part of the page.
+
+    These are the inner ones if there are any, else the outer ones.  If asides
+    enclose more text than that, the article is taken to be in them.
+    """
+    size = {part: sum(len(line) for p, line in found if p == part) for part in ("inner", "outer", "enclosed")}
+    parts = ["inner"] if size["inner"] else ["outer", "enclosed"] if size["enclosed"] > size["outer"] else ["outer"]
+    return [line for part, line in found if part in parts]
 
 
 def host(url: Column) -> Column:
@@ -200,7 +237,7 @@ def host(url: Column) -> Column:
 
 
 def infer_rules(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(host, inner, outer): where each host's wrapper can have the article.  Pages without a host share one wrapper."""
+    """(host, slots): where each host's wrapper can have the article, as JSON.  Pages without a host share one wrapper."""
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, list] = {}
 
@@ -222,21 +259,20 @@ def infer_rules(pages: DataFrame, url: str = "url", html: str = "html") -> DataF
         first, *rest = (json.loads(w.as_py()) for w in group["wrapper"])
         for wrapper in rest:
             first = merge(first, wrapper)
-        inner, outer = (pa.array([paths], pa.list_(pa.string())) for paths in content_paths(first))
-        return pa.table({"host": group["host"][:1], "inner": inner, "outer": outer})
+        return pa.table({"host": group["host"][:1], "slots": pa.array([json.dumps(content_paths(first))], pa.string())})
 
     return (pages.select(host(F.col(url)).alias("host"), html).mapInArrow(merged, "host string, wrapper string")
-            .groupBy("host").applyInArrow(joined, "host string, inner array<string>, outer array<string>"))
+            .groupBy("host").applyInArrow(joined, "host string, slots string"))
 
 
 def extract_text(pages: DataFrame, rules: DataFrame, url: str = "url", html: str = "html", text: str = "text") -> DataFrame:
     """``pages`` with ``text`` added (or replaced): the article, empty if there is none or the page is null."""
     @arrow_udf("string")
-    def read(htmls: pa.Array, inner: pa.Array, outer: pa.Array) -> pa.Array:
-        return pa.array([main_text(h.as_py() or "", set(i.as_py() or ()), set(o.as_py() or ()))
-                         for h, i, o in zip(htmls, inner, outer)], pa.string())
+    def read(htmls: pa.Array, slots: pa.Array) -> pa.Array:
+        loaded = lru_cache(1000)(json.loads)
+        return pa.array([main_text(h.as_py() or "", loaded(s.as_py() or "{}")) for h, s in zip(htmls, slots)], pa.string())
 
-    rules = rules.select(F.col("host").alias("_site"), F.col("inner").alias("_inner"), F.col("outer").alias("_outer"))
+    rules = rules.select(F.col("host").alias("_site"), F.col("slots").alias("_slots"))
     rules = F.broadcast(rules) if rules.count() <= BROADCAST_HOSTS else rules
     return pages.join(rules, host(F.col(url)) == F.col("_site"), "left").withColumn(
-        text, read(F.col(html), F.col("_inner"), F.col("_outer"))).drop("_site", "_inner", "_outer")
+        text, read(F.col(html), F.col("_slots"))).drop("_site", "_slots")

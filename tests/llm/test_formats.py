@@ -32,6 +32,21 @@ def test_pages_of_one_site_differ_in_layout(spark):
         assert texts_of(spark, *laid_out, url=url) == ["In an article", "In a plain block"]
 
 
+def test_elements_around_the_article_are_no_asides():
+    """Each made-up page is the only one of its site."""
+    whole = {
+        '<body class="has-sidebar sidebar"><main class="no-sidebar"><p>Text</p></main>': "Text",
+        '<article class="post comments-open comments"><header class="entry-header header"><h1>Head</h1></header>Text</article>': "Head\nText",
+        '<form><div>Top</div><article>Text</article><div class="ad">Buy</div></form>': "Text",
+        '<a href="#x">Skip</a><form><h1>Head</h1><p>Text</p><nav>Menu</nav></form>': "Skip\nHead\nText",
+        '<div class="sidebar"><article>Text<div class="ad">Buy</div></article></div>': "Text",
+        '<p>Text of the page</p><div class="related"><article>Other</article></div><form>Send</form>': "Text of the page",
+        "<head><title>x</title><body><p>Text": "Text",
+    }
+    for html, text in whole.items():
+        assert pages.main_text(html, pages.content_paths(pages.page_wrapper(html))) == text
+
+
 def test_wrappers_have_optional_and_repeated_groups():
     one, two = (pages.page_wrapper(h) for h in ("<div><p>a</p><p>b</p></div>", "<div><h2>x</h2><p>a</p></div>"))
     (name, _, _, parts), = pages.merge(one, two)[3]
