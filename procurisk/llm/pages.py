@@ -2,9 +2,13 @@
 
 The tags of a page form a token stream.  Streams of the same host are aligned one
 after the other: an element that only some pages have becomes an optional group,
-neighbours that repeat become a repeated group, and every piece of text becomes a
-slot.  The result is one expression without alternatives, the site's wrapper.  It
-says which slots hold the article; a page is then read through its wrapper.
+siblings of the same kind become a repeated group, and a text becomes a slot as
+soon as another page says something else in its place.  What stays equal is the
+site's own, such as a notice on every page.  The result is one expression without
+alternatives, the site's wrapper; a page is then read through it, and what fills
+the slots of the article is its text.
+
+Aligning pages in another order gives the same wrapper.
 
 Pages of a host are merged in the task that reads them first, so a large site
 sends one wrapper per task and not its pages.
@@ -14,11 +18,14 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from html import unescape
+from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -26,6 +33,11 @@ from pyspark.sql.functions import arrow_udf
 BROADCAST_HOSTS = 100_000
 """Hosts up to which the rules (some hundred bytes each) are sent to every task."""
 HOSTS_AT_ONCE = 10_000
+TAGS_AT_ONCE = 1_000_000
+"""Tags of first pages whose wrappers a task holds before it passes them on."""
+FEW_PAGES = 10
+"""Below so many pages, a site may consist of copies of one article."""
+LENGTH_BITS = 20
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -93,61 +105,67 @@ def stream(html: str) -> Iterator[tuple[str, str]]:
     yield from close_to(0)
 
 
-# A wrapper element is [name, repeated, optional, parts]; a text slot has no parts.
+# A wrapper element is [name, repeated, optional, parts], its parts sorted by name.  Those of a text are
+# [pages, length, first, last]: on how many pages it is, how long all of it is, and the marks of the texts in
+# this place, counted from the first one on the page and back from the last one, with None for a slot.
+
+
+def mark(line: str) -> int:
+    """A hash of a text that ends in its length."""
+    most = (1 << LENGTH_BITS) - 1
+    return xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) & ~most | min(len(line), most)
+
 
+def aligned(one: list, other: list) -> list:
+    """Texts of different pages: those that differ are slots, and so are all that not every page has."""
+    n = min(len(one[3]), len(other[3]))
+    same = [[a if a == b else None for a, b in zip(x, y)] for x, y in ((one[2], other[2]), (one[3][-n:], other[3][-n:]))]
+    return [one[0] + other[0], one[1] + other[1], *same]
 
-def merge(one: list, other: list) -> list:
+
+def following(one: list, other: list) -> list:
+    """Texts of one page, one after the other; ``one`` is extended."""
+    one[1] += other[1]
+    one[2] += other[2]
+    one[3] += other[3]
+    return one
+
+
+def merge(one: list, other: list, texts: Callable[[list, list], list] = aligned) -> list:
     """The least expression of this kind that covers two elements of the same name."""
-    return [one[0], one[1] or other[1], one[2] or other[2], align(one[3], other[3])]
-
-
-def align(one: list, other: list) -> list:
-    """Align two sequences along their longest common one; what only one of them has is optional."""
-    if [x[0] for x in one] == [x[0] for x in other]:
-        return [merge(a, b) for a, b in zip(one, other)]
-    longest = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
-    for i in range(len(one) - 1, -1, -1):
-        for j in range(len(other) - 1, -1, -1):
-            longest[i][j] = (1 + longest[i + 1][j + 1] if one[i][0] == other[j][0]
-                             else max(longest[i + 1][j], longest[i][j + 1]))
-    out, i, j = [], 0, 0
-    while i < len(one) or j < len(other):
-        if i < len(one) and j < len(other) and one[i][0] == other[j][0]:
-            out.append(merge(one[i], other[j]))
-            i, j = i + 1, j + 1
-        elif j == len(other) or i < len(one) and longest[i + 1][j] >= longest[i][j + 1]:
-            out.append([one[i][0], one[i][1], True, one[i][3]])
-            i += 1
-        else:
-            out.append([other[j][0], other[j][1], True, other[j][3]])
-            j += 1
-    return fold(out)
+    return [one[0], one[1] or other[1], one[2] or other[2], (texts if one[0] == TEXT else partial(align, texts=texts))(one[3], other[3])]
+
+
+def align(one: list, other: list, texts: Callable[[list, list], list] = aligned) -> list:
+    """Align the parts of two elements by name; what only one of them has is optional."""
+    mine, theirs = {x[0]: x for x in one}, {x[0]: x for x in other}
+    out = [merge(x, theirs[x[0]], texts) if x[0] in theirs else [x[0], x[1], True, x[3]] for x in one]
+    return sorted(out + [[x[0], x[1], True, x[3]] for x in other if x[0] not in mine], key=itemgetter(0))
 
 
 def fold(parts: list) -> list:
-    """Turn neighbours of the same name into one repeated group."""
-    out: list = []
+    """Turn siblings of the same name into one repeated group."""
+    groups: dict[str, list] = {}
     for part in parts:
-        if out and out[-1][0] == part[0]:
-            out[-1] = merge(out[-1], part)
-            out[-1][1] = True
-        else:
-            out.append(part)
-    return out
+        if part[0] in groups:
+            part = merge(groups[part[0]], part, following)
+            part[1] = True
+        groups[part[0]] = part
+    return sorted(groups.values(), key=itemgetter(0))
 
 
 def page_wrapper(html: str) -> list:
     """The wrapper that fits one page."""
     stack: list = [["", False, False, []]]
-    for kind, value in stream(html):
+    for kind, value in lines(html):
         if kind == "open":
             stack.append([value, False, False, []])
         elif kind == "close":
             stack[-1][3] = fold(stack[-1][3])
             done = stack.pop()
             stack[-1][3].append(done)
-        elif value.strip():
-            stack[-1][3].append([TEXT, False, False, []])
+        else:
+            stack[-1][3].append([TEXT, False, False, [1, len(value), [mark(value)], [mark(value)]]])
     stack[0][3] = fold(stack[0][3])
     return stack[0]
 
@@ -179,19 +197,32 @@ def part_of_page(path: str) -> str | None:
     return "enclosed" if all(i < last or tags[i] in AROUND_PAGES for i in asides) else None
 
 
-def content_paths(wrapper: list) -> dict[str, str]:
-    """Paths of the elements whose text slots can make up the article, with the part of the page that they are."""
-    found: dict[str, str] = {}
+def content_slots(wrapper: list, pages: int) -> dict[str, list]:
+    """Where the article can be, by the wrapper of so many pages.
+
+    For the path of every element with such text: the part of the page that it is,
+    and the marks of the site's own texts there by place, counted from 0 on and
+    back from -1.  A text is the site's own if it is equal on all pages that have
+    the element, and these are two at least and half of the site's.
+    """
+    found: dict[str, list] = {}
+    lengths = Counter()
 
     def walk(element: list, path: str) -> None:
         for child in element[3]:
             if child[0] != TEXT:
                 walk(child, f"{path}/{child[0]}")
             elif part := part_of_page(path):
-                found[path] = part
+                on, length, first, last = child[3]
+                if on < 2 or 2 * on < pages:
+                    first = last = []
+                found[path] = [part, {str(i): m for i, m in (*enumerate(first), *enumerate(last, -len(last))) if m is not None}]
+                lengths["all"] += length
+                lengths["own"] += on * max(sum(m % (1 << LENGTH_BITS) for m in side if m is not None) for side in (first, last))
 
     walk(wrapper, "")
-    return found
+    copies = pages < FEW_PAGES and 2 * lengths["own"] > lengths["all"]
+    return {path: [part, {}] for path, (part, _) in found.items()} if copies else found
 
 
 def lines(html: str) -> Iterator[tuple[str, str]]:
@@ -208,8 +239,8 @@ def lines(html: str) -> Iterator[tuple[str, str]]:
             yield kind, value
 
 
-def main_text(html: str, slots: dict[str, str]) -> str:
-    """The article of a page, a line per block."""
+def main_text(html: str, slots: dict[str, list]) -> str:
+    """The article of a page, a line per block.  A page that says nothing but the site's own texts keeps them."""
     found, path = [], [""]
     for kind, value in lines(html):
         if kind == "open":
@@ -217,8 +248,14 @@ def main_text(html: str, slots: dict[str, str]) -> str:
         elif kind == "close":
             path.pop()
         elif path[-1] in slots:
-            found.append((slots[path[-1]], value))
-    return "\n".join(article(found))
+            found.append((path[-1], value))
+    there, place, new = Counter(p for p, _ in found), Counter(), []
+    for p, line in found:
+        own = slots[p][1]
+        if not own or mark(line) not in (own.get(str(place[p])), own.get(str(place[p] - there[p]))):
+            new.append((p, line))
+        place[p] += 1
+    return "\n".join(article([(slots[p][0], line) for p, line in new or found]))
 
 
 def article(found: list[tuple[str, str]]) -> list[str]:
@@ -240,28 +277,36 @@ def infer_rules(pages: DataFrame, url: str = "url", html: str = "html") -> DataF
     """(host, slots): where each host's wrapper can have the article, as JSON.  Pages without a host share one wrapper."""
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, list] = {}
+        count, tags = Counter(), 0
 
         def emptied() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()),
-                                              pa.array([json.dumps(w) for w in wrappers.values()], pa.string())], ["host", "wrapper"])
+            out = pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array([count[w] for w in wrappers], pa.int64()),
+                                              pa.array([json.dumps(w) for w in wrappers.values()], pa.string())],
+                                             ["host", "pages", "wrapper"])
             wrappers.clear()
+            count.clear()
             return out
 
         for batch in batches:
             for site, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                fitted = page_wrapper(page.as_py() or "")
+                page = page.as_py() or ""
+                fitted = page_wrapper(page)
+                tags += 0 if site in wrappers else page.count("<")
                 wrappers[site] = merge(wrappers[site], fitted) if site in wrappers else fitted
-                if len(wrappers) == HOSTS_AT_ONCE:
+                count[site] += 1
+                if len(wrappers) == HOSTS_AT_ONCE or tags > TAGS_AT_ONCE:
                     yield emptied()
+                    tags = 0
         yield emptied()
 
     def joined(group: pa.Table) -> pa.Table:
         first, *rest = (json.loads(w.as_py()) for w in group["wrapper"])
         for wrapper in rest:
             first = merge(first, wrapper)
-        return pa.table({"host": group["host"][:1], "slots": pa.array([json.dumps(content_paths(first))], pa.string())})
+        slots = content_slots(first, sum(group["pages"].to_pylist()))
+        return pa.table({"host": group["host"][:1], "slots": pa.array([json.dumps(slots)], pa.string())})
 
-    return (pages.select(host(F.col(url)).alias("host"), html).mapInArrow(merged, "host string, wrapper string")
+    return (pages.select(host(F.col(url)).alias("host"), html).mapInArrow(merged, "host string, pages long, wrapper string")
             .groupBy("host").applyInArrow(joined, "host string, slots string"))
 
 

@@ -44,7 +44,21 @@ def test_elements_around_the_article_are_no_asides():
         "<head><title>x</title><body><p>Text": "Text",
     }
     for html, text in whole.items():
-        assert pages.main_text(html, pages.content_paths(pages.page_wrapper(html))) == text
+        assert pages.main_text(html, pages.content_slots(pages.page_wrapper(html), 1)) == text
+
+
+def test_texts_of_the_site_are_no_slots(spark):
+    """Made-up pages with a notice in elements whose names don't tell."""
+    page = "<article><div class='x1'>Read us daily</div><h1>%s</h1>%s<p>Written by our staff</p></article>"
+    bodies = ["".join(f"<p>Paragraph {i} of page {n}</p>" for i in range(n)) for n in (1, 2, 3)]
+    assert texts_of(spark, *(page % (f"Page {n}", body) for n, body in enumerate(bodies))) == [
+        "\n".join([f"Page {n}", *(f"Paragraph {i} of page {n + 1}" for i in range(n + 1))]) for n in range(3)]
+
+
+def test_copies_of_an_article_stay_whole(spark):
+    article = "<article><h1>Head</h1><p>The same long text</p><p>Version %s</p></article>"
+    assert texts_of(spark, *(article % n for n in (1, 1, 2))) == [f"Head\nThe same long text\nVersion {n}" for n in (1, 1, 2)]
+    assert texts_of(spark, *[article % 1] * 12) == ["Head\nThe same long text\nVersion 1"] * 12
 
 
 def test_wrappers_have_optional_and_repeated_groups():
