@@ -14,7 +14,7 @@ from procurisk.models.split import stratified_split as split_rows
 from procurisk.operators import evaluation, features, scoring
 from procurisk.plans import publish, training
 from procurisk.session import scratch_path
-from procurisk.sources.tables import Tables
+from procurisk.sources.tables import Tables, read_table
 
 MODEL_PARAMS = {"n_trees": 300, "max_depth": 14, "anomaly_trees": 200, "seed": 42}
 
@@ -67,8 +67,8 @@ def score_new_orders_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model, raw = trained(spark, data_dir)
     root = scratch_path(spark, "score_new_orders_weekly")
     training.save_for_refresh(spark, model, raw, f"{root}/models")
-    return training.score_new_orders(spark, data_dir, f"{root}/models", f"{root}/scored",
-                                     f"{root}/fact")
+    arrivals = read_table(spark, data_dir, "fact_order_arrivals")
+    return training.score_arrivals(spark, data_dir, arrivals, f"{root}/models", f"{root}/scored", f"{root}/fact")
 
 
 def build_report_workbook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from procurisk.functions.ranking import exact_median, exact_quantile
 from procurisk.models.late_delivery import LateDeliveryModel, expand
 from procurisk.models.split import stratified_split
 from procurisk.operators import disruptions, evaluation, features, mart, scoring, stats
-from procurisk.sources.tables import Tables, write_csv_table, write_json_document
+from procurisk.sources.tables import Tables, conform_schema, write_csv_table, write_json_document
 
 SRC = [f"src_{c}" for c in features.SPLIT_KEY_COLUMNS]
 
@@ -159,9 +159,12 @@ def _not_in(rows: DataFrame, table: DataFrame | None) -> DataFrame:
 
 
 def score_new_orders(spark: SparkSession, in_dir: str, model_dir: str, scored_dir: str,
-                     fact_dir: str) -> DataFrame:
+                     fact_dir: str, orders: DataFrame | None = None) -> DataFrame:
     """Weekly refresh: score the orders that came since the last run with the saved models.
 
+    They are looked for in ``orders``, a delivery for instance, or else in the
+    order table of ``in_dir``.
+
     An order row is new if no earlier one equals it in every column, so a
     correction is scored as well; ``order_version`` is the digest that tells.  New
     rows go to the scored table, and from there whatever the BI fact lacks goes to
@@ -170,7 +173,7 @@ def score_new_orders(spark: SparkSession, in_dir: str, model_dir: str, scored_di
     """
     tables = Tables(spark, in_dir)
     model = LateDeliveryModel.load(spark, model_dir)
-    orders = tables.fact_purchase_orders.dropDuplicates()
+    orders = (tables.fact_purchase_orders if orders is None else conform_schema(orders, "fact_purchase_orders")).dropDuplicates()
     version = F.sha2(F.to_json(F.struct(*orders.columns), {"ignoreNullFields": "false"}), 256)
     new = _not_in(orders.withColumn("order_version", version), _written(spark, scored_dir))
     feats = features.order_feature_table(
@@ -190,6 +193,16 @@ def score_new_orders(spark: SparkSession, in_dir: str, model_dir: str, scored_di
     return spark.read.parquet(fact_dir).filter(F.col("po_key") > last)
 
 
+def score_arrivals(spark: SparkSession, in_dir: str, arrivals: DataFrame, model_dir: str, scored_dir: str,
+                   fact_dir: str) -> DataFrame:
+    """Weekly refreshes for the order table and then for each file of ``arrivals`` by its ``file_no``; returns the whole fact."""
+    score_new_orders(spark, in_dir, model_dir, scored_dir, fact_dir)
+    for file in arrivals.select("file_no").distinct().orderBy(F.col("file_no").asc_nulls_last()).collect():
+        score_new_orders(spark, in_dir, model_dir, scored_dir, fact_dir,
+                         arrivals.filter(F.col("file_no").eqNullSafe(F.lit(file.file_no))))
+    return spark.read.parquet(fact_dir)
+
+
 def build_report_workbook(spark: SparkSession, in_dir: str, out_dir: str, scored: DataFrame,
                           importance: DataFrame, metrics: DataFrame) -> DataFrame:
     """Write the six report sheets as CSV tables; returns (sheet, rows).

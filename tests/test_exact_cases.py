@@ -143,6 +143,12 @@ def test_weekly_refresh_adds_only_what_is_new(spark, sf001, tmp_path):
     again = str(tmp_path / "fact-after-stop")
     assert training.score_new_orders(spark, str(tmp_path), *places[:2], again).count() == first + len(added)
 
+    files = [fresh.selectExpr("* except (po_id)", f"'PO99999999{n}' po_id", f"{n} file_no") for n in (2, 1)]
+    arrivals = files[0].unionByName(files[1]).unionByName(changed.selectExpr("*", "2 file_no"))
+    fact = training.score_arrivals(spark, str(tmp_path), arrivals, places[0], str(tmp_path / "weeks"), str(tmp_path / "weekly-fact"))
+    late = {r.po_id: r.po_key for r in fact.filter(f"po_key > {first + len(added)}").collect()}
+    assert late == {"PO999999991": first + len(added) + 1, "PO999999992": first + len(added) + 2}
+
 
 def _other_flag():
     from pyspark.sql import functions as F
