@@ -15,8 +15,14 @@ from procurisk.llm import decontamination, queries, quality, simhash, toxicity
 from procurisk.llm.storage import materialize, read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row as ``_row``, as ids may be null or repeated."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(materialize(dropped.select("doc_id"), "dropped-documents"), "doc_id", "left_anti").select(docs.columns)
+    """The numbered ``docs`` but for the rows ``dropped``, without their numbers."""
+    return docs.join(materialize(dropped.select("_row"), "dropped-documents"), "_row", "left_anti").drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,13 +38,17 @@ def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group stays."""
-    return without(docs, simhash.near_duplicates(docs).filter("doc_id <> component_id"))
+    """The document with the smallest id of each group stays, one without an id only if none has any."""
+    docs = numbered(docs)
+    keyed = docs.select(F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("key"), "text")
+    found = simhash.near_duplicates(keyed, doc_id="key").select("doc_id._row", F.col("component_id._row").alias("kept"))
+    return without(docs, found.filter("_row <> kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = decontamination.benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    return without(docs, found.filter("n_hit > 0"))
+    docs = numbered(docs)
+    found = decontamination.benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"), doc_id="_row")
+    return without(docs, found.filter("n_hit > 0").withColumnRenamed("doc_id", "_row"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
