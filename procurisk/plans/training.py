@@ -103,6 +103,13 @@ def train(tables: Tables, n_trees: int = 300, max_depth: int = 14, anomaly_trees
     return prepared, model, raw
 
 
+def write_supplier_ranking(tables: Tables, scored: DataFrame, path: str) -> None:
+    """Write all suppliers by falling risk, as files that follow each other in that order."""
+    sup_rows = features.supplier_history(tables.dim_suppliers, tables.fact_supplier_scorecard,
+                                         tables.fact_disruptions, tables.fact_supplier_network)
+    write_csv_table(scoring.supplier_risk_ranking(scored, sup_rows), path)
+
+
 def publish_scores(spark: SparkSession, tables: Tables, model: LateDeliveryModel, raw: DataFrame,
                    out_dir: str) -> DataFrame:
     """Write scored orders, top-risk orders, supplier ranking, models and metrics."""
@@ -111,10 +118,7 @@ def publish_scores(spark: SparkSession, tables: Tables, model: LateDeliveryModel
     published = spark.read.parquet(f"{out_dir}/scored_purchase_orders")
     write_csv_table(scoring.top_risk_orders(published, 500).coalesce(1),
                     f"{out_dir}/top_risk_orders")
-    sup_rows = features.supplier_history(tables.dim_suppliers, tables.fact_supplier_scorecard,
-                                         tables.fact_disruptions, tables.fact_supplier_network)
-    write_csv_table(scoring.supplier_risk_ranking(published, sup_rows).coalesce(1),
-                    f"{out_dir}/supplier_risk_ranking")
+    write_supplier_ranking(tables, published, f"{out_dir}/supplier_risk_ranking")
     model.save(spark, f"{out_dir}/models")
     metrics = held_out_metrics(raw).crossJoin(
         mart.run_kpis(published, tables.fact_purchase_orders, tables.dim_suppliers,

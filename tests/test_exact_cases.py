@@ -119,6 +119,20 @@ def test_tier_texts_follow_the_bounds():
     assert scoring.ALERT_TIER_ACTIONS["HIGH"] == "Risk above 50 up to 75: respond within 24 hours"
 
 
+def test_supplier_ranking_is_written_by_several_tasks(spark, sf001, tmp_path):
+    """The risk scores are made up."""
+    scored = Tables(spark, sf001).fact_purchase_orders.selectExpr(
+        "supplier_id", "total_value_usd", "0 is_late", "cast(pmod(hash(supplier_id), 100) as double) risk_score")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        training.write_supplier_ranking(Tables(spark, sf001), scored, str(tmp_path / "ranking"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted((tmp_path / "ranking").glob("part-*.csv"))
+    risks = [float(r.avg_risk) for f in files for r in spark.read.option("header", True).csv(str(f)).collect() if r.avg_risk]
+    assert len(files) > 1 and len(risks) > 1 and risks == sorted(risks, reverse=True)
+
+
 def test_weekly_refresh_adds_only_what_is_new(spark, sf001, tmp_path):
     """Four runs: a first load, a correction with one new order, nothing new, and one after a stop between the tables."""
     tables = Tables(spark, sf001)
