@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from procurisk.llm import (bpe, chat, decontamination, language, pages, quality, simhash, token_store, toxicity,
-                           vector_search)
+from procurisk.llm import (bpe, chat, collocations, decontamination, language, minhash, pages, quality, repair, simhash,
+                           token_store, toxicity, vector_search)
 from procurisk.llm.storage import in_learning_fold, read_table
 from procurisk.session import scratch_path
 
@@ -137,3 +137,20 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     return read.select("conv_id", F.size("r.turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
                        F.char_length("r.learned").cast("long").alias("loss_chars"), F.sha2("r.learned", 256).alias("loss_sha256"),
                        F.char_length("text").cast("long").alias("formatted_chars"), "rewrites_history")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best collocations of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document by the similarity of its shingles, and whether it is the one to keep."""
+    found = minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repair_digests(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and edits of every conversation, with a digest of its repaired turns."""
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return repair.repair_conversations(rows, conversations).withColumn("repaired_sha256", F.sha2(lines, 256)).drop("turns")
