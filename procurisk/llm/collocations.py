@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurisk.llm.hashing import BASE, BLOCK_BYTES, mix
+from procurisk.llm.membership import hash_filter, may_hold
 from procurisk.llm.storage import materialize
 
 SUPPORT = 100
@@ -30,10 +31,6 @@ BEST = 2000
 SHARD_BYTES = 24 << 20
 """Text that a task mines at once."""
 
-FILTER_BITS = 26
-BITMAP_BITS = 1 << 15
-"""Bits in each bitmap that Spark builds; the filter consists of these and has a fixed size."""
-
 BREAK, BLANK = 0, 1
 SIGNS = np.arange(256, dtype=np.uint8)
 """Lower-cased letters; tab becomes a blank, and what ends a piece of text a break."""
@@ -165,29 +162,16 @@ def locally_frequent(texts: DataFrame, support: int) -> DataFrame:
     return texts.mapInArrow(mine, "lang string, hash long, phrase string")
 
 
-def candidate_filter(candidates: DataFrame) -> np.ndarray:
-    """A bit for every value that the last bits of a candidate's hash can take."""
-    slot = F.col("hash").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
-    maps = candidates.groupBy(F.bitmap_bucket_number(slot).alias("number")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for row in maps.toLocalIterator():
-        at = (row.number - 1) * BITMAP_BITS // 8
-        bits[at:at + BITMAP_BITS // 8] = np.frombuffer(row.bits, np.uint8)
-    return bits
-
-
 def count_candidates(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """(lang, hash, n): occurrences in each language of all candidates, and of any word where ``hash`` is null."""
-    bits = texts.sparkSession.sparkContext.broadcast(candidate_filter(candidates))
+    bits = texts.sparkSession.sparkContext.broadcast(hash_filter(candidates, F.col("hash")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, own in shards(batches):
             words, found = Words(own), []
 
             def keep(n: int, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-                slot = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                possible = (bits.value[slot >> 3] >> (slot & 7) & 1).astype(bool)
+                possible = may_hold(bits.value, hashes)
                 found.append(counted(hashes[possible]))
                 return possible
 

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from procurisk.llm.components import connected_components
 from procurisk.llm.hashing import blocks, mix, word_hashes
+from procurisk.llm.membership import hash_filter, may_hold
+from procurisk.llm.simhash import Links
 from procurisk.llm.storage import materialize
 
 SIMILAR_PERCENT = 85
@@ -122,6 +124,13 @@ def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[pa.Record
         yield (part for _, part in run)
 
 
+def folded(links: Links) -> Iterator[pa.RecordBatch]:
+    """One link for each value that was linked, which connect the same groups."""
+    a, b = links.folded()
+    for i in range(0, len(a), 1 << 16):
+        yield pa.RecordBatch.from_arrays([pa.array(a[i:i + (1 << 16)]), pa.array(b[i:i + (1 << 16)])], ["a", "b"])
+
+
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows whose ``band`` another row has too; rows are sorted by it."""
     held = None  # the last row of the batch before, with whether it was passed on
@@ -140,14 +149,8 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tie_to_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) between the documents of a band and its leaders."""
-    links: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def flush() -> pa.RecordBatch:
-        a, b = (np.concatenate(side) for side in zip(*links))
-        links.clear()
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
+    """Links (a, b) that connect the documents of each band with its leaders."""
+    links = Links()
     for run in runs(batches, "band"):
         leaders = np.zeros((0, BUCKETS), "<u2")
         names, sizes = np.zeros(0, np.int64), np.zeros(0)
@@ -159,17 +162,14 @@ def _tie_to_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 for i in range(tested, len(names)):
                     like = similarity((own == leaders[i]).mean(axis=1), size, sizes[i])
                     tied = (like >= REACH_DOWN_TO) & (node != names[i])
-                    links.append((node[tied], np.full(int(tied.sum()), names[i])))
+                    links.add(node[tied], np.full(int(tied.sum()), names[i]))
                     free &= (like < LEADER_BELOW) & (node != names[i])
                 tested = len(names)
                 if not free.any():
                     break
                 new = free.argmax()
                 leaders, names, sizes = np.vstack((leaders, own[new])), np.append(names, node[new]), np.append(sizes, size[new])
-        if len(links) > 10_000:
-            yield flush()
-    if links:
-        yield flush()
+    yield from folded(links)
 
 
 def linked_sets(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -213,27 +213,30 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, percent: int, shingle_wo
     """
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(chosen.value, batch.column("hash").to_numpy())))
             own = [s.tobytes() for texts in blocks(t.as_py() for t in batch.column("text"))
                    for s in shingle_sets(texts, shingle_words)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(own, pa.binary())],
-                                             [*batch.schema.names[:-1], "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], ["doc_id", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = Links()
         for run in runs(batches, "task"):
             parts = list(run)
             nodes = np.concatenate([p.column("node").to_numpy() for p in parts])
             sets = [np.frombuffer(s.as_py(), np.uint64) for p in parts for s in p.column("shingles")]
-            a, b = linked_sets(nodes, sets, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            links.add(*linked_sets(nodes, sets, percent))
+        yield from folded(links)
 
     size = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / SET_BLOCK).alias("n_blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("n_blocks"))
     meetings = F.transform(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1), lambda other: F.xxhash64(
         "component", F.least(block, other), F.greatest(block, other)))
     dealt = groups.join(size, "component").select("doc_id", "node", meetings.alias("tasks"))
-    rows = docs.join(dealt, "doc_id").select("node", "tasks", "text")
-    with_sets = rows.mapInArrow(to_sets, "node long, tasks array<long>, shingles binary")
-    return (with_sets.select("node", F.explode("tasks").alias("task"), "shingles")
+    chosen = docs.sparkSession.sparkContext.broadcast(hash_filter(groups, F.xxhash64("doc_id")))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    sets = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInArrow(
+        to_sets, f"doc_id {kind}, shingles binary")
+    return (sets.join(dealt, "doc_id").select("node", F.explode("tasks").alias("task"), "shingles")
             .repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long"))
 
 
