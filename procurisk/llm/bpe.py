@@ -27,8 +27,8 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-CACHED_PIECES, CACHED_WORDS = 400_000, 700_000
-"""What a worker process remembers before it starts afresh: some 100 to 200 MB each."""
+CACHE_BYTES, ENTRY_BYTES, LONGEST_CACHED = 100_000_000, 200, 64
+"""What a worker process remembers before it starts afresh; longer words are not remembered."""
 
 
 def byte_letters() -> dict[str, int]:
@@ -62,6 +62,7 @@ class BpeCodec:
         self.ascii_words = self.ascii_splitter(parts) if self.drops_space else None
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.held = 0
 
     @staticmethod
     def ascii_splitter(parts: dict) -> regex.Pattern | None:
@@ -120,25 +121,29 @@ class BpeCodec:
                 ids.append(array("i", [self.special[part]]).tobytes())
                 continue
             for word in self.split_words(part):
-                if word not in self.words:
-                    self.words[word] = self.merge(word)
-                ids.append(self.words[word])
+                known = self.words.get(word)
+                if known is None:
+                    known = self.merge(word)
+                    self.remember(self.words, word, known)
+                ids.append(known)
         return b"".join(ids)
 
+    def remember(self, cache: dict[str, bytes], text: str, ids: bytes) -> None:
+        if len(text) <= LONGEST_CACHED:
+            cache[text] = ids
+            self.held += ENTRY_BYTES + 2 * len(text) + len(ids)
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text.  Where white space is dropped anyway, what lies between it is looked up first."""
         pieces = text.replace("\n", " ").split(" ") if self.drops_space else [text]
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces = {}
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        known = self.pieces
-        for piece in set(pieces).difference(known):
-            known[piece] = self.encode_piece(piece)
-        ids = np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32)
-        if not self.drops_space:
-            known.clear()
-        return ids
+        if self.held > CACHE_BYTES:
+            self.words, self.pieces, self.held = {}, {}, 0
+        new = {piece: self.encode_piece(piece) for piece in set(pieces).difference(self.pieces)}
+        found = [self.pieces.get(piece) or new.get(piece, b"") for piece in pieces]
+        if self.drops_space:
+            for piece, ids in new.items():
+                self.remember(self.pieces, piece, ids)
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, special tokens included; ids outside the vocabulary give nothing."""

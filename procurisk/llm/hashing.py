@@ -57,6 +57,13 @@ def blocks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
         yield out
 
 
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of bytes from each start to each end."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(BASE, len(values)), out=total[1:])
+    return mix((total[end] - total[start]) * _power_table(BASE_INVERSE, len(values) + 1)[start])
+
+
 def word_hashes(texts: list[bytes], alphabet: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the number of the text each is from."""
     raw = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
@@ -65,9 +72,7 @@ def word_hashes(texts: list[bytes], alphabet: np.ndarray = WORD_BYTES) -> tuple[
     inside = np.concatenate(([0], (value > 0).view(np.int8), [0]))
     edge = np.diff(inside)
     start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(value * _power_table(BASE, len(raw)), out=total[1:])
-    hashes = mix((total[end] - total[start]) * _power_table(BASE_INVERSE, len(raw) + 1)[start])
+    hashes = span_hashes(value, start, end)
     ends = np.cumsum([len(t) + 1 for t in texts])
     return hashes, np.searchsorted(ends, start, side="right")
 

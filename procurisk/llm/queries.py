@@ -59,14 +59,15 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_decode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text that they decode to."""
-    return encoded_digests(read_table(spark, data_dir, "documents"))
+    return encoded_documents(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def encoded_digests(docs: DataFrame) -> DataFrame:
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """Token ids of every document, their number, and digests of them and of the text that they decode to."""
     path = tokenizer_file("word_bpe_49k.json")
     encoded = docs.select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
     return encoded.withColumn("decoded", bpe.decode(F.col("ids"), path)).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -12,12 +12,11 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +25,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from procurisk.llm.hashing import blocks, span_hashes
+
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
 
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 COUNTS = 60 // WIDTHS
 VALUE_BITS = np.uint64((1 << 60) - 1)
 BLOCK_TOKENS = 1 << 18
-CACHED_PIECES, CACHED_WORDS = 120_000, 250_000
-"""What a worker process remembers before it starts afresh."""
+CACHE_BYTES, ENTRY_BYTES, LONGEST_CACHED = 80_000_000, 200, 64
+"""What a worker process remembers before it starts afresh; longer pieces are not remembered."""
+LETTERS, PUNCTUATION = np.zeros((2, 256), bool)
+LETTERS[list((string.ascii_letters + string.digits).encode())] = True
+PUNCTUATION[list(string.punctuation.replace("'", "").encode())] = True  # an apostrophe may belong to a word
 OTHER_SPACE = re.compile(r"[^\S \n]|\0")
 
 BLOCKS = "shard int, start long, doc_id array<long>, n_tokens array<long>, words binary"
@@ -96,51 +100,74 @@ def unpack(data: bytes, n: int) -> np.ndarray:
     return out[:n]
 
 
-class PieceEncoder(dict):
+class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, looking up the pieces that it has met before.
 
     Such a tokenizer never joins a word with what stands before the white space in
-    front of it, nor with punctuation behind it.  So a text is cut before each blank
-    and line feed, and a new piece without its closing punctuation is often known.
+    front of it, nor a letter or digit with punctuation behind it.  So texts are cut
+    there, and each piece is looked up once for many texts.  New pieces that start
+    with white space are encoded as one text, and told apart by the bytes of each token.
     Texts with other or longer white space, or with special tokens, are encoded whole.
     """
 
     def __init__(self, spec: str) -> None:
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(spec)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, bytes] = {}
-
-    def fresh(self, text: str) -> bytes:
-        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        return array("I", ids).tobytes()
-
-    def word(self, text: str) -> bytes:
-        if text not in self.words:
-            self.words[text] = self.fresh(text)
-        return self.words[text]
-
-    def __missing__(self, piece: str) -> bytes:
-        stem = piece.rstrip(punctuation)
-        if stem[-1:].isalnum() and stem != piece:
-            ids = self.word(stem) + self.word(piece[len(stem):])
-        else:
-            ids = self.word(piece)
-        self[piece] = ids
-        return ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # a letter stands for each byte
+        self.known: dict[bytes, bytes] = {}
+        self.held = 0
+
+    def fresh(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
+
+    def look_up(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each of these different pieces."""
+        found = list(map(self.known.get, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        spaced = [i for i in new if len(pieces[i]) > 1 and pieces[i][0] in b" \n"]
+        ids = self.fresh(b"".join(pieces[i] for i in spaced))
+        ends = np.cumsum([len(pieces[i]) for i in spaced])
+        ends = 4 * np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, side="right")
+        raw, begin = ids.tobytes(), 0
+        for i, end in zip(spaced, ends.tolist()):
+            found[i] = raw[begin:end]
+            begin = end
+        for i in new:
+            if found[i] is None:
+                found[i] = self.fresh(pieces[i]).tobytes()
+            if len(pieces[i]) <= LONGEST_CACHED:
+                self.known[pieces[i]] = found[i]
+                self.held += ENTRY_BYTES + len(pieces[i]) + len(found[i])
+        return found
 
     def is_plain(self, text: str) -> bool:
         blanks = text.replace("\n", " ")
         return not ("   " in blanks or blanks.endswith("  ") or any(s in text for s in self.special) or OTHER_SPACE.search(text))
 
-    def encode(self, text: str) -> np.ndarray:
-        if not self.is_plain(text):
-            return np.frombuffer(self.fresh(text), "<u4")
-        for known, most in ((self, CACHED_PIECES), (self.words, CACHED_WORDS)):
-            if len(known) > most:
-                known.clear()
-        pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<u4")
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of each UTF-8 text."""
+        if self.held > CACHE_BYTES:
+            self.known, self.held = {}, 0
+        plain = [self.is_plain(t.decode()) for t in texts]
+        data = b"".join(t for t, p in zip(texts, plain) if p)
+        letters = np.frombuffer(data, np.uint8)
+        sizes = np.array([len(t) * p for t, p in zip(texts, plain)], np.int64)
+        cut = (letters == 32) | (letters == 10)
+        cut[1:] |= PUNCTUATION[letters[1:]] & LETTERS[letters[:-1]]
+        cut[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+        start = np.flatnonzero(cut)
+        end = np.append(start[1:], len(letters))[:len(start)]
+        _, first, piece = np.unique(span_hashes(letters, start, end), return_index=True, return_inverse=True)
+        known = self.look_up([data[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())])
+        length = np.array([len(ids) // 4 for ids in known], np.int64)
+        count = length[piece]
+        place = np.repeat((np.cumsum(length) - length)[piece] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        ids = np.frombuffer(b"".join(known), "<u4")[place]
+        before = np.append(0, np.cumsum(count))[np.searchsorted(start, np.append(0, np.cumsum(sizes)))]
+        return [ids[a:b] if p else self.fresh(t)
+                for t, p, a, b in zip(texts, plain, before, before[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -168,9 +195,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                  pa.array([pack(np.concatenate(tokens))], pa.binary())], ["shard", "start", "doc_id", "n_tokens", "words"])
 
         for batch in batches:
-            for doc, value in zip(batch.column(0), batch.column(1)):
+            encoded = (one for texts in blocks(t.as_py() for t in batch.column(1)) for one in own.encode(texts))
+            for doc, value in zip(batch.column(0), encoded):
                 ids.append(doc.as_py())
-                tokens.append(np.append(own.encode(value.as_py() or ""), np.uint32(end_id)))
+                tokens.append(np.append(value, np.uint32(end_id)))
                 held += len(tokens[-1])
                 if held >= BLOCK_TOKENS:
                     yield block()
@@ -179,7 +207,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         if ids:
             yield block()
 
-    (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(to_blocks, BLOCKS).write.parquet(path))
 
 

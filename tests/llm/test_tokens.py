@@ -34,8 +34,20 @@ def test_known_pieces_give_the_same_ids():
     library, own = Tokenizer.from_str(spec), token_store.PieceEncoder(spec)
     draw = random.Random(6)
     parts = ["a", "B", "é", "²", " ", " ", "\n", ".", ",,", "'s", "\t", "\0", "\u0301", "<|endoftext|>", "|>", "日"]
-    for text in ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(5000)]:
-        assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    texts = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(5000)]
+    for start in range(0, len(texts), 50):
+        some = texts[start:start + 50]
+        for text, ids in zip(some, own.encode([t.encode() for t in some]), strict=True):
+            assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_long_texts_without_blanks_are_not_remembered():
+    word, byte = (open(tokenizer(name)).read() for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
+    draw, codec, encoder = random.Random(7), bpe.BpeCodec(word), token_store.PieceEncoder(byte)
+    for _ in range(40):
+        text = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(3000))
+        assert len(codec.encode(text)) and len(encoder.encode([text.encode()])[0])
+    assert codec.held == encoder.held == 0
 
 
 def test_documents_encode_whole(spark, documents):
