@@ -52,8 +52,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests; ``bpe.encode`` gives the ids themselves."""
-    return queries.encoded_digests(docs)
+    """The token ids of every document, with their number and digests."""
+    return queries.encoded_documents(docs)
 
 
 STAGES = [
