@@ -147,3 +147,24 @@ def dependency_reach(network: DataFrame) -> DataFrame:
     return sources.join(per, "supplier_id", "left").select(
         "supplier_id", F.coalesce("reachable", F.lit(0)).cast("bigint").alias("reachable"),
         F.coalesce("max_hops", F.lit(0)).cast("int").alias("max_hops"))
+
+
+def disruption_ripple(disruptions: DataFrame, network: DataFrame, orders: DataFrame) -> DataFrame:
+    """Suppliers that a severe open disruption reaches along critical dependencies, with distance and orders at stake.
+
+    The search starts at all hit suppliers at once and goes against the edges, from
+    who is depended on to who depends, so it holds one distance for each supplier.
+    """
+    hit = disruptions.filter("is_resolved = 'N' and severity in ('High', 'Critical') and supplier_id is not null")
+    depends = cut_lineage(network.filter("is_critical_path = 'Y' and source_supplier_id is not null").select(
+        F.col("source_supplier_id").alias("dependent"), F.col("target_supplier_id").alias("supplier_id")).distinct())
+    newest = cut_lineage(hit.select("supplier_id").distinct().withColumn("hops", F.lit(0)))
+    reached = newest
+    while not newest.isEmpty():
+        following = newest.join(depends, "supplier_id").select(F.col("dependent").alias("supplier_id"), F.col("hops") + 1)
+        newest = cut_lineage(following.distinct().join(reached, "supplier_id", "left_anti").toDF("supplier_id", "hops"))
+        reached = reached.union(newest)
+    value = orders.dropDuplicates().groupBy("supplier_id").agg(F.count("*").alias("orders"), F.sum("total_value_usd").alias("value"))
+    return reached.join(value, "supplier_id", "left").select(
+        "supplier_id", "hops", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("value", F.lit(0)).cast("decimal(38,2)").alias("order_value"))

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurisk.operators import disruptions, inventory, quality, suppliers
+from procurisk.operators import disruptions, inventory, quality, suppliers, values
 from procurisk.session import scratch_path
+from procurisk.sources.exports import convert_order_export as convert_lines
 from procurisk.sources.schemas import ALL_TABLES, TABLE_NAMES
 from procurisk.sources.tables import (Tables, conform_schema, export_query_pack, read_table,
                                       table_path, write_csv_table, write_json_document)
@@ -135,3 +136,31 @@ def standardized_columns(spark: SparkSession, in_dir: str, out_dir: str | None =
         found = before.crossJoin(after).select(F.explode(columns).alias("c")).select("c.*")
         out = found if out is None else out.unionByName(found)
     return out
+
+
+def convert_order_export(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the converted lines of the order export to ``orders``, and those with unreadable values also to ``set_aside``."""
+    out_dir = out_dir or scratch_path(spark, "convert_order_export")
+    convert_lines(read_table(spark, in_dir, "raw_order_export")).write.mode("overwrite").parquet(f"{out_dir}/orders")
+    converted = spark.read.parquet(f"{out_dir}/orders")
+    converted.filter(F.size("unreadable") > 0).write.mode("overwrite").parquet(f"{out_dir}/set_aside")
+    return converted
+
+
+def frequent_values(spark: SparkSession, in_dir: str) -> DataFrame:
+    """Values that more than one in a hundred rows hold, for every text column of the eight tables."""
+    out = None
+    for name in TABLE_NAMES:
+        found = values.frequent_values(read_table(spark, in_dir, name, conform=False)).select(
+            F.lit(name).alias("table_name"), "column_name", "value", "occurrences")
+        out = found if out is None else out.union(found)
+    return out
+
+
+def domain_repairs(spark: SparkSession, in_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the tables with misspelt statuses, categories and flags repaired; returns every wrong value with its repair."""
+    out_dir = out_dir or scratch_path(spark, "domain_repairs")
+    tables = {name: read_table(spark, in_dir, name, conform=False) for name, _ in values.allowed_values()}
+    for name, table in tables.items():
+        values.repaired(table, name).write.mode("overwrite").parquet(table_path(out_dir, name))
+    return values.domain_repairs(tables)

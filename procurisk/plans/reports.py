@@ -264,3 +264,8 @@ def dependency_chains_full_path(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dependency_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return net_ops.dependency_reach(Tables(spark, data_dir).fact_supplier_network)
+
+
+def disruption_ripple(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return net_ops.disruption_ripple(t.fact_disruptions, t.fact_supplier_network, t.fact_purchase_orders)

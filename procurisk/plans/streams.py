@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procurisk.session import scratch_path
 from procurisk.sources.tables import Tables
+from procurisk.streaming import alerts
 from procurisk.streaming import orders as stream_ops
 
 
@@ -40,3 +41,9 @@ def open_disruptions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_ops.upsert_in_arrival_order(
         Tables(spark, data_dir, conform=False).fact_purchase_orders)
+
+
+def late_turn_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "late_turn_alerts_stream")
+    return alerts.late_turn_alerts_stream(spark, stream_source(data_dir, "fact_order_arrivals"),
+                                          f"{root}/alerts", f"{root}/_checkpoint")
