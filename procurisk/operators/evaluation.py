@@ -220,6 +220,16 @@ def optimal_thresholds(sweep: DataFrame) -> DataFrame:
             .unionByName(best_f1.select(F.lit("max_f1").alias("criterion"), *cols)))
 
 
+def flagged_sweep(sweep: DataFrame, cost_fn: float = COST_FN) -> DataFrame:
+    """The sweep with the cost and saving against doing nothing, and marks at the cheapest threshold and at that of greatest F1."""
+    baseline = (F.col("tp") + F.col("fn")).cast("double") * cost_fn
+    saving = (F.lit(1.0) - F.col("expected_cost") / F.greatest(baseline, F.lit(1.0))) * 100.0
+    best = optimal_thresholds(sweep).groupBy().pivot("criterion", ["min_cost", "max_f1"]).agg(F.first("threshold"))
+    return sweep.crossJoin(F.broadcast(best)).select(
+        *sweep.columns, baseline.alias("baseline_cost"), half_even(saving, 1).alias("saving_pct"),
+        (F.col("threshold") == F.col("min_cost")).alias("recommended"), (F.col("threshold") == F.col("max_f1")).alias("max_f1"))
+
+
 def alert_recommendation(sweep: DataFrame, n_late: DataFrame, cost_fn: float = COST_FN) -> DataFrame:
     """One row: the cost-optimal threshold, its counts, the best-F1 threshold and the saving.
 

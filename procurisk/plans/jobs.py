@@ -14,7 +14,7 @@ from procurisk.operators import disruptions, inventory, quality, suppliers, valu
 from procurisk.session import scratch_path
 from procurisk.sources.exports import convert_order_export as convert_lines
 from procurisk.sources.schemas import ALL_TABLES, TABLE_NAMES
-from procurisk.sources.tables import (Tables, conform_schema, export_query_pack, read_table,
+from procurisk.sources.tables import (Tables, conform_schema, export_query_pack, read_csv_table, read_table,
                                       table_path, write_csv_table, write_json_document)
 
 
@@ -93,7 +93,7 @@ def sql_analysis_report(spark: SparkSession, in_dir: str, out_dir: str | None =
     out = None
     for name in SQL_ANALYSES:
         path = paths[name]
-        row = spark.read.option("header", True).csv(path).agg(
+        row = read_csv_table(spark, path).agg(
             F.count(F.lit(1)).alias("result_rows")).select(F.lit(name).alias("query_name"),
                                                           "result_rows")
         out = row if out is None else out.unionByName(row)

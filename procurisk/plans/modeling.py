@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from procurisk.models.split import stratified_split as split_rows
 from procurisk.operators import evaluation, features, scoring
-from procurisk.plans import publish, training
+from procurisk.plans import publish, refresh, training
 from procurisk.session import scratch_path
 from procurisk.sources.tables import Tables, read_table
 
@@ -89,10 +89,25 @@ def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_alert_threshold_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Threshold tuning on the trained model's scores, publishing every alert output."""
+    """Every alert threshold on the trained model's scores, with the cheapest marked; publishes every alert output."""
     _, _, raw = trained(spark, data_dir)
-    out = scratch_path(spark, "tune_alert_threshold")
-    return publish.tune_alert_threshold(training.risk_scored(raw), out, Tables(spark, data_dir))
+    out, scored = scratch_path(spark, "tune_alert_threshold"), training.risk_scored(raw)
+    held_out = evaluation.roc_auc(raw.filter("in_test"))
+    publish.tune_alert_threshold(scored, out, Tables(spark, data_dir), auc=held_out)
+    return evaluation.flagged_sweep(evaluation.threshold_sweep(scored))
+
+
+def training_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, raw = trained(spark, data_dir)
+    return training.write_run_metrics(Tables(spark, data_dir), raw, scratch_path(spark, "training_run_metrics"))
+
+
+def weekly_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first load and all weekly files, each a load of its own in the BI fact."""
+    _, model, raw = trained(spark, data_dir)
+    root = scratch_path(spark, "weekly_refresh_incremental")
+    training.save_for_refresh(spark, model, raw, f"{root}/models")
+    return refresh.refresh_weekly(spark, data_dir, read_table(spark, data_dir, "fact_order_arrivals"), f"{root}/models", root)
 
 
 def risk_ranking_from_models(spark: SparkSession, data_dir: str) -> DataFrame:

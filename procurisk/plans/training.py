@@ -20,11 +20,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procurisk.functions.columns import half_even
 from procurisk.functions.ranking import exact_median, exact_quantile
 from procurisk.models.late_delivery import LateDeliveryModel, expand
 from procurisk.models.split import stratified_split
 from procurisk.operators import disruptions, evaluation, features, mart, scoring, stats
-from procurisk.sources.tables import Tables, conform_schema, write_csv_table, write_json_document
+from procurisk.session import cut_lineage
+from procurisk.sources.tables import Tables, conform_schema, read_csv_table, write_csv_table, write_json_document
 
 SRC = [f"src_{c}" for c in features.SPLIT_KEY_COLUMNS]
 
@@ -99,7 +101,7 @@ def train(tables: Tables, n_trees: int = 300, max_depth: int = 14, anomaly_trees
     """Prepare features, fit both models on the training split and score every row."""
     prepared = prepare(tables, seed=seed)
     model = fit(prepared, n_trees, max_depth, anomaly_trees, seed)
-    raw = score(model, prepared).persist()
+    raw = cut_lineage(score(model, prepared))
     return prepared, model, raw
 
 
@@ -148,7 +150,7 @@ def save_for_refresh(spark: SparkSession, model: LateDeliveryModel, raw: DataFra
     model.save(spark, model_dir)
 
 
-def _written(spark: SparkSession, path: str) -> DataFrame | None:
+def written(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None before its first load."""
     try:
         return spark.read.parquet(path)
@@ -162,6 +164,25 @@ def _not_in(rows: DataFrame, table: DataFrame | None) -> DataFrame:
     return rows if table is None else rows.join(table.select("order_version").distinct(), "order_version", "left_anti")
 
 
+def order_versions(orders: DataFrame) -> DataFrame:
+    """Distinct order rows with ``order_version``, a digest of all their columns."""
+    version = F.sha2(F.to_json(F.struct(*orders.columns), {"ignoreNullFields": "false"}), 256)
+    return orders.dropDuplicates().withColumn("order_version", version)
+
+
+def score_versions(model: LateDeliveryModel, tables: Tables, orders: DataFrame) -> DataFrame:
+    """Risk-scored rows of ``order_versions``, with everything as fitted in the first load."""
+    feats = features.order_feature_table(
+        orders, tables.dim_suppliers, tables.dim_products, tables.fact_supplier_scorecard, tables.fact_disruptions,
+        tables.fact_supplier_network, vocabulary=model.vocabulary, fill=model.fill,
+        keep=(*features.SPLIT_KEY_COLUMNS, "order_version"))
+    carried = ["po_id", "is_late", *SRC, "src_order_version"]
+    raw = model.score(expand(feats, model.vocabulary, keep=carried), keep=carried)
+    raw = raw.select("*", *[F.col(f"src_{c}").alias(c) for c in (*scoring.ORDER_COLUMNS, "order_version") if c != "po_id"])
+    bounds = orders.sparkSession.createDataFrame([(model.fill["anomaly_min"], model.fill["anomaly_max"])], "_amin double, _amax double")
+    return scoring.risk_score_orders(raw, bounds=bounds, keep=("order_version",))
+
+
 def score_new_orders(spark: SparkSession, in_dir: str, model_dir: str, scored_dir: str,
                      fact_dir: str, orders: DataFrame | None = None) -> DataFrame:
     """Weekly refresh: score the orders that came since the last run with the saved models.
@@ -177,20 +198,11 @@ def score_new_orders(spark: SparkSession, in_dir: str, model_dir: str, scored_di
     """
     tables = Tables(spark, in_dir)
     model = LateDeliveryModel.load(spark, model_dir)
-    orders = (tables.fact_purchase_orders if orders is None else conform_schema(orders, "fact_purchase_orders")).dropDuplicates()
-    version = F.sha2(F.to_json(F.struct(*orders.columns), {"ignoreNullFields": "false"}), 256)
-    new = _not_in(orders.withColumn("order_version", version), _written(spark, scored_dir))
-    feats = features.order_feature_table(
-        new, tables.dim_suppliers, tables.dim_products, tables.fact_supplier_scorecard, tables.fact_disruptions,
-        tables.fact_supplier_network, vocabulary=model.vocabulary, fill=model.fill,
-        keep=(*features.SPLIT_KEY_COLUMNS, "order_version"))
-    carried = ["po_id", "is_late", *SRC, "src_order_version"]
-    raw = model.score(expand(feats, model.vocabulary, keep=carried), keep=carried)
-    raw = raw.select("*", *[F.col(f"src_{c}").alias(c) for c in (*scoring.ORDER_COLUMNS, "order_version") if c != "po_id"])
-    bounds = spark.createDataFrame([(model.fill["anomaly_min"], model.fill["anomaly_max"])], "_amin double, _amax double")
-    scoring.risk_score_orders(raw, bounds=bounds, keep=("order_version",)).write.mode("append").parquet(scored_dir)
+    orders = tables.fact_purchase_orders if orders is None else conform_schema(orders, "fact_purchase_orders")
+    new = _not_in(order_versions(orders), written(spark, scored_dir))
+    score_versions(model, tables, new).write.mode("append").parquet(scored_dir)
 
-    fact = _written(spark, fact_dir)
+    fact = written(spark, fact_dir)
     last = 0 if fact is None else fact.agg(F.coalesce(F.max("po_key"), F.lit(0))).first()[0]
     added = mart.scored_fact(_not_in(spark.read.parquet(scored_dir), fact), keep=("order_version",))
     added.withColumn("po_key", F.col("po_key") + last).write.mode("append").parquet(fact_dir)
@@ -207,6 +219,30 @@ def score_arrivals(spark: SparkSession, in_dir: str, arrivals: DataFrame, model_
     return spark.read.parquet(fact_dir)
 
 
+def run_metrics(tables: Tables, raw: DataFrame) -> DataFrame:
+    """One row: table sizes, lateness, held-out quality of both models and orders at high risk."""
+    kpis = mart.run_kpis(risk_scored(raw), tables.fact_purchase_orders, tables.dim_suppliers, tables.fact_disruptions)
+    held_out = held_out_metrics(raw).withColumnRenamed("rf_avg_precision", "rf_ap")
+    quality = [half_even(c, 4).alias(c) for c in ("iso_auc", "rf_auc", "rf_ap", "rf_precision", "rf_recall", "rf_f1")]
+    at_risk = ["high_risk_pos", "critical_pos"]
+    return kpis.crossJoin(held_out).select(*[c for c in kpis.columns if c not in at_risk], *quality, *at_risk)
+
+
+def metric_rows(row: DataFrame) -> DataFrame:
+    """The columns of a single row as (metric, value) rows."""
+    return row.select(F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
+                                          for c in row.columns])).alias("r")).select("r.*")
+
+
+def write_run_metrics(tables: Tables, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write the run metrics as a document and as the KPI sheet of the report workbook; returns the document's row."""
+    metrics = run_metrics(tables, raw)
+    write_json_document(metrics, f"{out_dir}/metrics")
+    metrics = metrics.sparkSession.read.schema(metrics.schema).json(f"{out_dir}/metrics")
+    write_csv_table(metric_rows(metrics).coalesce(1), f"{out_dir}/kpi_summary")
+    return metrics
+
+
 def build_report_workbook(spark: SparkSession, in_dir: str, out_dir: str, scored: DataFrame,
                           importance: DataFrame, metrics: DataFrame) -> DataFrame:
     """Write the six report sheets as CSV tables; returns (sheet, rows).
@@ -220,9 +256,7 @@ def build_report_workbook(spark: SparkSession, in_dir: str, out_dir: str, scored
     kpis = mart.run_kpis(scored, tables.fact_purchase_orders, tables.dim_suppliers,
                          tables.fact_disruptions).crossJoin(F.broadcast(metrics))
     sheets = {
-        "kpi_summary": kpis.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
-            for c in kpis.columns])).alias("r")).select("r.*"),
+        "kpi_summary": metric_rows(kpis),
         "late_by_category": stats.late_rate_by_category(order_tbl),
         "disruption_by_type": disruptions.disruption_loss_by_type(tables.fact_disruptions),
         "top_risk_suppliers": scoring.supplier_risk_ranking(scored, sup_rows, 40),
@@ -232,7 +266,7 @@ def build_report_workbook(spark: SparkSession, in_dir: str, out_dir: str, scored
     out = None
     for name, df in sheets.items():
         write_csv_table(df.coalesce(1), f"{out_dir}/{name}")
-        n = spark.read.option("header", True).csv(f"{out_dir}/{name}").agg(
+        n = read_csv_table(spark, f"{out_dir}/{name}").agg(
             F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sheet"), "rows")
         out = n if out is None else out.unionByName(n)
     return out

@@ -44,12 +44,13 @@ def read_csv_table(spark: SparkSession, path: str, table: str | None = None) ->
     """Scan a CSV export with a header.
 
     With a declared table name the declared schema is applied and only empty
-    fields are NULL (the text ``NA`` stays text); without one, types are inferred.
+    fields are NULL (the text ``NA`` stays text); without one, all columns are texts.
+    A text may hold line ends, so each file is read by one task.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("multiLine", True)
     if table:
         return reader.schema(TABLES[table].spark_schema()).option("nullValue", "").csv(path)
-    return reader.option("inferSchema", True).csv(path)
+    return reader.csv(path)
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
