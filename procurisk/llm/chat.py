@@ -29,11 +29,11 @@ STAND_INS = ("x", "y")
 
 def escape(text: str) -> str:
     """Put a backslash more before each control string."""
-    return re.sub(rf"(\\*{CONTROL})", r"\\\1", text)
+    return re.sub(rf"(?<!\\)(\\*{CONTROL})", r"\\\1", text)
 
 
 def unescape(text: str) -> str:
-    return re.sub(rf"\\(\\*{CONTROL})", r"\1", text)
+    return re.sub(rf"(?<!\\)\\(\\*{CONTROL})", r"\1", text)
 
 
 def instruction_template(turns: Turns) -> str:
@@ -66,17 +66,22 @@ def read_turns(formatted: str) -> Turns:
     return turns
 
 
-def render(turns: Turns, template: Callable[[Turns], str]) -> tuple[str, list[tuple[int, int]] | None]:
-    """The formatted conversation and where each turn's text stands in it, or None if history is rewritten."""
+def render(turns: Turns, template: Callable[[Turns], str], wanted: str | None = None) -> tuple[str, list[tuple[int, int]] | None]:
+    """The formatted conversation and where each turn's text stands in it, or None if history is rewritten.
+
+    With a ``wanted`` role, only the spans of its turns are looked for.
+    """
     spans, before = [], template([])
     for i, (role, text) in enumerate(turns):
         now = template(turns[:i + 1])
-        x, y = (template([*turns[:i], (role, s)]) for s in STAND_INS)
-        if not all(t.startswith(before) for t in (now, x, y)):
+        tried = [template([*turns[:i], (role, s)]) for s in STAND_INS] if wanted in (None, role) else []
+        if not all(t.startswith(before) for t in (now, *tried)):
             return template(turns), None
-        start = len(commonprefix([x, y]))
-        end = len(now) - len(commonprefix([x[start:][::-1], y[start:][::-1]]))
-        spans.append((start, end))
+        if tried:
+            x, y = (t[len(before):] for t in tried)
+            start = len(commonprefix([x, y]))
+            end = len(now) - len(commonprefix([x[start:][::-1], y[start:][::-1]]))
+            spans.append((len(before) + start, end))
         before = now
     return before, spans
 
@@ -94,8 +99,8 @@ def format_conversations(rows: DataFrame, template: Callable[[Turns], str] = ins
         out = []
         for conversation in conversations.to_pylist():
             turns = [(t["role"], t["text"]) for t in conversation]
-            text, spans = render(turns, template)
-            learned = [{"start": a, "end": b} for (a, b), (role, _) in zip(spans or (), turns) if role == learned_role]
+            text, spans = render(turns, template, learned_role)
+            learned = [{"start": a, "end": b} for a, b in spans or ()]
             out.append({"text": text, "loss": learned, "rewrites_history": spans is None})
         return pa.array(out, pa.struct([("text", pa.string()), ("loss", pa.list_(pa.struct(
             [("start", pa.int32()), ("end", pa.int32())]))), ("rewrites_history", pa.bool_())]))

@@ -35,8 +35,6 @@ BROADCAST_HOSTS = 100_000
 HOSTS_AT_ONCE = 10_000
 TAGS_AT_ONCE = 1_000_000
 """Tags of first pages whose wrappers a task holds before it passes them on."""
-FEW_PAGES = 10
-"""Below so many pages, a site may consist of copies of one article."""
 LENGTH_BITS = 20
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
@@ -203,7 +201,8 @@ def content_slots(wrapper: list, pages: int) -> dict[str, list]:
     For the path of every element with such text: the part of the page that it is,
     and the marks of the site's own texts there by place, counted from 0 on and
     back from -1.  A text is the site's own if it is equal on all pages that have
-    the element, and these are two at least and half of the site's.
+    the element, and these are two at least and half of the site's.  Where most text is
+    equal, the pages are copies of one article and nothing is the site's own.
     """
     found: dict[str, list] = {}
     lengths = Counter()
@@ -221,7 +220,7 @@ def content_slots(wrapper: list, pages: int) -> dict[str, list]:
                 lengths["own"] += on * max(sum(m % (1 << LENGTH_BITS) for m in side if m is not None) for side in (first, last))
 
     walk(wrapper, "")
-    copies = pages < FEW_PAGES and 2 * lengths["own"] > lengths["all"]
+    copies = 2 * lengths["own"] > lengths["all"]
     return {path: [part, {}] for path, (part, _) in found.items()} if copies else found
 
 
@@ -240,7 +239,11 @@ def lines(html: str) -> Iterator[tuple[str, str]]:
 
 
 def main_text(html: str, slots: dict[str, list]) -> str:
-    """The article of a page, a line per block.  A page that says nothing but the site's own texts keeps them."""
+    """The article of a page, a line per block.
+
+    The site's own texts are left out before the first slot and after the last; between
+    them they are headings and the like.  A page that says nothing else keeps them.
+    """
     found, path = [], [""]
     for kind, value in lines(html):
         if kind == "open":
@@ -249,24 +252,26 @@ def main_text(html: str, slots: dict[str, list]) -> str:
             path.pop()
         elif path[-1] in slots:
             found.append((path[-1], value))
-    there, place, new = Counter(p for p, _ in found), Counter(), []
+    there, place, texts = Counter(p for p, _ in found), Counter(), []
     for p, line in found:
-        own = slots[p][1]
-        if not own or mark(line) not in (own.get(str(place[p])), own.get(str(place[p] - there[p]))):
-            new.append((p, line))
+        part, own = slots[p]
+        new = not own or mark(line) not in (own.get(str(place[p])), own.get(str(place[p] - there[p])))
+        texts.append((part, line, new))
         place[p] += 1
-    return "\n".join(article([(slots[p][0], line) for p, line in new or found]))
+    parts = article_parts([t for t in texts if t[2]] or texts)
+    texts = [t for t in texts if t[0] in parts]
+    filled = [i for i, (_, _, new) in enumerate(texts) if new] or [0, len(texts) - 1]
+    return "\n".join(line for _, line, _ in texts[filled[0]:filled[-1] + 1])
 
 
-def article(found: list[tuple[str, str]]) -> list[str]:
-    """The lines of the article among those ``found``, each with its part of the page.
+def article_parts(texts: list[tuple[str, str, bool]]) -> set[str]:
+    """The parts of the page that hold the article, by its texts (part, line, whether it fills a slot).
 
-    These are the inner ones if there are any, else the outer ones.  If asides
+    It is in the inner part if that has any text, else in the outer one.  If asides
     enclose more text than that, the article is taken to be in them.
     """
-    size = {part: sum(len(line) for p, line in found if p == part) for part in ("inner", "outer", "enclosed")}
-    parts = ["inner"] if size["inner"] else ["outer", "enclosed"] if size["enclosed"] > size["outer"] else ["outer"]
-    return [line for part, line in found if part in parts]
+    size = {part: sum(len(line) for p, line, _ in texts if p == part) for part in ("inner", "outer", "enclosed")}
+    return {"inner"} if size["inner"] else {"outer", "enclosed"} if size["enclosed"] > size["outer"] else {"outer"}
 
 
 def host(url: Column) -> Column:
@@ -317,7 +322,7 @@ def extract_text(pages: DataFrame, rules: DataFrame, url: str = "url", html: str
         loaded = lru_cache(1000)(json.loads)
         return pa.array([main_text(h.as_py() or "", loaded(s.as_py() or "{}")) for h, s in zip(htmls, slots)], pa.string())
 
-    rules = rules.select(F.col("host").alias("_site"), F.col("slots").alias("_slots"))
     rules = F.broadcast(rules) if rules.count() <= BROADCAST_HOSTS else rules
-    return pages.join(rules, host(F.col(url)) == F.col("_site"), "left").withColumn(
-        text, read(F.col(html), F.col("_slots"))).drop("_site", "_slots")
+    page = F.col("page")
+    found = pages.select(F.struct("*").alias("page")).join(rules, host(page[url]) == rules["host"], "left")
+    return found.select(*[page[c].alias(c) for c in pages.columns if c != text], read(page[html], F.col("slots")).alias(text))

@@ -61,6 +61,26 @@ def test_copies_of_an_article_stay_whole(spark):
     assert texts_of(spark, *[article % 1] * 12) == ["Head\nThe same long text\nVersion 1"] * 12
 
 
+def test_near_copies_stay_whole_on_sites_of_any_size(spark):
+    article = "<article><h1>Head</h1><p>The same long text</p><p>Version %s</p></article>"
+    for n in (9, 10, 40):
+        assert texts_of(spark, *(article % i for i in range(n))) == [f"Head\nThe same long text\nVersion {i}" for i in range(n)]
+
+
+def test_headings_that_articles_share_stay(spark):
+    """Made-up recipes; each has the same two headings and a notice at its end."""
+    page = "<article><h1>Dish %s</h1><h2>Ingredients</h2><p>Much of number %s and water</p><h2>Method</h2><p>Stir %s times</p><p>Print me</p></article>"
+    for n in (9, 12):
+        assert texts_of(spark, *(page % (i, i, i) for i in range(n))) == [
+            f"Dish {i}\nIngredients\nMuch of number {i} and water\nMethod\nStir {i} times" for i in range(n)]
+
+
+def test_columns_of_pages_may_have_any_name(spark):
+    table = spark.createDataFrame([("https://a.example/", "<p>Text</p>", "h", "s", "old")], "url string, html string, host string, slots string, text string")
+    found = pages.extract_text(table, pages.infer_rules(table)).first()
+    assert (found.host, found.slots, found.text) == ("h", "s", "Text")
+
+
 def test_wrappers_have_optional_and_repeated_groups():
     one, two = (pages.page_wrapper(h) for h in ("<div><p>a</p><p>b</p></div>", "<div><h2>x</h2><p>a</p></div>"))
     (name, _, _, parts), = pages.merge(one, two)[3]
@@ -86,3 +106,8 @@ def test_rewritten_history_is_found():
     assert chat.render([("user", "a"), ("assistant", "b")], forgetful)[1] is None
     text, spans = chat.render([("user", "a"), ("assistant", "b")], lambda turns: "".join(f"<{r}>{t}." for r, t in turns))
     assert [text[a:b] for a, b in spans] == ["a", "b"]
+
+
+def test_long_runs_of_backslashes_are_escaped_in_linear_time():
+    for text in ("\\" * 200_000, "\\" * 100_000 + "</s>", "\\</s>" * 50_000):
+        assert chat.unescape(chat.escape(text)) == text
