@@ -16,13 +16,13 @@ from procurisk.llm.storage import materialize, read_table
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for every row as ``_row``, as ids may be null or repeated."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    """Each row of ``docs`` as ``doc``, with a number of its own as ``row``, as ids may be null or repeated."""
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The numbered ``docs`` but for the rows ``dropped``, without their numbers."""
-    return docs.join(materialize(dropped.select("_row"), "dropped-documents"), "_row", "left_anti").drop("_row")
+    """The documents of the numbered ``docs`` but for the rows ``dropped``."""
+    return docs.join(materialize(dropped.select("row"), "dropped-documents"), "row", "left_anti").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,15 +40,15 @@ def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group stays, one without an id only if none has any."""
     docs = numbered(docs)
-    keyed = docs.select(F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("key"), "text")
-    found = simhash.near_duplicates(keyed, doc_id="key").select("doc_id._row", F.col("component_id._row").alias("kept"))
-    return without(docs, found.filter("_row <> kept"))
+    keyed = docs.select(F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row").alias("key"), "doc.text")
+    found = simhash.near_duplicates(keyed, doc_id="key").select("doc_id.row", F.col("component_id.row").alias("kept"))
+    return without(docs, found.filter("row <> kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     docs = numbered(docs)
-    found = decontamination.benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"), doc_id="_row")
-    return without(docs, found.filter("n_hit > 0").withColumnRenamed("doc_id", "_row"))
+    found = decontamination.benchmark_overlap(docs.select("row", "doc.text"), read_table(spark, sf_dir, "benchmark"), doc_id="row")
+    return without(docs, found.filter("n_hit > 0").withColumnRenamed("doc_id", "row"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
