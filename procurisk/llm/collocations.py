@@ -5,8 +5,9 @@ completely at a support lowered to its share of the text; whatever is frequent i
 the corpus is frequent in at least one shard at this level.  The union of the
 shards' finds is then counted over the whole corpus, exactly.
 
-The lowered support is one occurrence at least, so with more than ``support`` shards
-a language the union holds every sequence of frequent beginnings and ends.
+Single words and pairs are mined first.  Longer sequences are only looked for where
+all pairs in them are frequent, which keeps them few even in corpora of so many
+shards that the lowered support is a single occurrence.
 
 Sequences are told apart by 64-bit hashes while they are counted.
 """
@@ -28,8 +29,8 @@ from procurisk.llm.storage import materialize
 SUPPORT = 100
 LONGEST = 5
 BEST = 2000
-SHARD_BYTES = 24 << 20
-"""Text that a task mines at once."""
+SHARD_BYTES = 20 << 20
+"""Text that a task mines at once; the last shard of a task may be half as large again."""
 
 BREAK, BLANK = 0, 1
 SIGNS = np.arange(256, dtype=np.uint8)
@@ -54,11 +55,9 @@ class Words:
             parts.append(self._block(signs[offset:end], offset))
             offset = end
         self.hash, self.start, self.end = (np.concatenate(p) for p in zip(*parts))
-        breaks = np.cumsum(signs == BREAK, dtype=np.int32)
-        piece = breaks[self.start]
+        piece = np.searchsorted(np.flatnonzero(signs == BREAK), self.start)
         self.joined = np.append(piece[1:] == piece[:-1], False) if len(piece) else np.zeros(0, bool)
         """Whether the next word belongs to the same piece."""
-        self.signs = signs
 
     @staticmethod
     def _block(signs: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,7 +116,11 @@ def counted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """The texts of each language, in lists that fit a task's memory unless one text alone doesn't."""
+    """The texts of each language, in lists that fit a task's memory unless one text alone doesn't.
+
+    A small rest is joined to the list before it, as its support would be very low.
+    """
+    whole: dict[str, list[bytes]] = {}
     held: dict[str, list[bytes]] = {}
     size = 0
     for batch in batches:
@@ -125,64 +128,84 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]
             held.setdefault(lang, []).append(text.as_py())
             size += len(text.as_py())
             if size >= SHARD_BYTES:
-                yield from held.items()
-                held, size = {}, 0
-    yield from held.items()
+                yield from whole.items()
+                whole, held, size = held, {}, 0
+    if 2 * size >= SHARD_BYTES:
+        yield from whole.items()
+        whole = {}
+    for lang, own in held.items():
+        whole.setdefault(lang, []).extend(own)
+    yield from whole.items()
+
 
+def locally_frequent(texts: DataFrame, support: int, shorter: np.ndarray | None = None) -> DataFrame:
+    """(hash) of all sequences that reach the lowered support in some shard.
 
-def locally_frequent(texts: DataFrame, support: int) -> DataFrame:
-    """(lang, hash, phrase) of all sequences that reach the lowered support in some shard, repeats included."""
+    These are words and pairs, or with a filter of the frequent ones (``shorter``) all
+    longer sequences made of them.
+    """
     totals = {r.lang: r.size for r in texts.groupBy("lang").agg(F.sum(F.length("text")).alias("size")).collect()}
+    known = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, own in shards(batches):
-            words, found = Words(own), []
+            found = []
             least = max(1, math.ceil(support * sum(map(len, own)) / max(1, totals[lang])))
 
             def keep(n: int, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+                if n <= 2 and known.value is not None:
+                    return may_hold(known.value, hashes)
+                if n > 2 and known.value is None:
+                    return np.zeros(len(places), bool)
                 values, counts = counted(hashes)
                 values = values[counts >= least]
+                found.append(values.view(np.int64))
                 if not len(values):
                     return np.zeros(len(places), bool)
-                at = np.minimum(np.searchsorted(values, hashes), len(values) - 1)
-                frequent = values[at] == hashes
-                example = np.zeros(len(values), np.int64)
-                example[at[frequent]] = places[frequent]
-                found.append((n, values, example))
-                return frequent
+                return values[np.minimum(np.searchsorted(values, hashes), len(values) - 1)] == hashes
 
-            words.sequences(keep)
-            for n, values, example in found:
-                for i in range(0, len(values), 1 << 16):
-                    part = slice(i, i + (1 << 16))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(values[part]), pa.string()), pa.array(values[part].view(np.int64)),
-                         words.phrases(example[part], n)], ["lang", "hash", "phrase"])
+            Words(own).sequences(keep)
+            for values in found:
+                yield pa.RecordBatch.from_arrays([pa.array(values)], ["hash"])
+
+    return texts.mapInArrow(mine, "hash long")
 
-    return texts.mapInArrow(mine, "lang string, hash long, phrase string")
 
+def count_sequences(texts: DataFrame, candidates: np.ndarray, longest: int) -> DataFrame:
+    """(lang, hash, phrase, n): occurrences in each language of the sequences that a filter lets through.
 
-def count_candidates(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(lang, hash, n): occurrences in each language of all candidates, and of any word where ``hash`` is null."""
-    bits = texts.sparkSession.sparkContext.broadcast(hash_filter(candidates, F.col("hash")))
+    ``hash`` is null for the number of all words.  With sequences of up to two words,
+    ``phrase`` stays null.
+    """
+    bits = texts.sparkSession.sparkContext.broadcast(candidates)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(lang: str, hashes: pa.Array, phrases: pa.Array, n: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), hashes, phrases, n], ["lang", "hash", "phrase", "n"])
+
         for lang, own in shards(batches):
             words, found = Words(own), []
 
             def keep(n: int, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+                if n > longest:
+                    return np.zeros(len(places), bool)
                 possible = may_hold(bits.value, hashes)
-                found.append(counted(hashes[possible]))
+                values, counts = counted(hashes[possible])
+                example = np.zeros(len(values), np.int64)
+                example[np.searchsorted(values, hashes[possible])] = places[possible]
+                found.append((n, values, counts, example))
                 return possible
 
             words.sequences(keep)
-            yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.array([None], pa.int64()),
-                                              pa.array([len(words)], pa.int64())], ["lang", "hash", "n"])
-            for values, counts in found:
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(values), pa.string()), pa.array(values.view(np.int64)),
-                                                  pa.array(counts, pa.int64())], ["lang", "hash", "n"])
+            yield rows(lang, pa.nulls(1, pa.int64()), pa.nulls(1, pa.string()), pa.array([len(words)], pa.int64()))
+            for n, values, counts, example in found:
+                for i in range(0, len(values), 1 << 16):
+                    part = slice(i, i + (1 << 16))
+                    phrases = words.phrases(example[part], n) if longest > 2 else pa.nulls(len(values[part]), pa.string())
+                    yield rows(lang, pa.array(values[part].view(np.int64)), phrases, pa.array(counts[part], pa.int64()))
 
-    return texts.mapInArrow(count, "lang string, hash long, n long").groupBy("lang", "hash").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "lang string, hash long, phrase string, n long").groupBy("lang", "hash").agg(
+        F.min("phrase").alias("phrase"), F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -192,12 +215,14 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, text: str = "text"
     over punctuation or line ends.  A null language is named "und", a null text is empty.
     """
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).cast("binary").alias("text"))
-    candidates = materialize(locally_frequent(texts, support).groupBy("lang", "hash").agg(F.min("phrase").alias("phrase")),
-                             "phrase-candidates")
-    counts = materialize(count_candidates(texts, candidates).filter((F.col("n") >= support) | F.col("hash").isNull()),
-                         "phrase-counts")
-    phrases = counts.join(candidates, ["lang", "hash"]).select("lang", "phrase", F.col("n").alias("f"))
-    return materialize(phrases, "frequent-phrases"), counts.filter("hash is null").select("lang", "n")
+    pairs = count_sequences(texts, hash_filter(locally_frequent(texts, support), F.col("hash")), 2)
+    pairs = materialize(pairs.filter((F.col("n") >= support) & F.col("hash").isNotNull()).select("hash").distinct(), "frequent-pairs")
+    shorter = hash_filter(pairs, F.col("hash"))
+    longer = hash_filter(locally_frequent(texts, support, shorter), F.col("hash"))
+    counts = materialize(count_sequences(texts, shorter | longer, LONGEST).filter(
+        (F.col("n") >= support) | F.col("hash").isNull()), "frequent-phrases")
+    return (counts.filter("hash is not null").select("lang", "phrase", F.col("n").alias("f")),
+            counts.filter("hash is null").select("lang", "n"))
 
 
 def part_of(words: Column, start: Column, length: Column) -> Column:
