@@ -33,8 +33,9 @@ WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 COUNTS = 60 // WIDTHS
 VALUE_BITS = np.uint64((1 << 60) - 1)
 BLOCK_TOKENS = 1 << 18
-CACHE_BYTES, ENTRY_BYTES, LONGEST_CACHED = 80_000_000, 200, 64
+CACHE_BYTES, ENTRY_BYTES, LONGEST_CACHED = 60_000_000, 200, 64
 """What a worker process remembers before it starts afresh; longer pieces are not remembered."""
+PIECES_AT_ONCE = 4096
 LETTERS, PUNCTUATION = np.zeros((2, 256), bool)
 LETTERS[list((string.ascii_letters + string.digits).encode())] = True
 PUNCTUATION[list(string.punctuation.replace("'", "").encode())] = True  # an apostrophe may belong to a word
@@ -127,13 +128,15 @@ class PieceEncoder:
         found = list(map(self.known.get, pieces))
         new = [i for i, ids in enumerate(found) if ids is None]
         spaced = [i for i in new if len(pieces[i]) > 1 and pieces[i][0] in b" \n"]
-        ids = self.fresh(b"".join(pieces[i] for i in spaced))
-        ends = np.cumsum([len(pieces[i]) for i in spaced])
-        ends = 4 * np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, side="right")
-        raw, begin = ids.tobytes(), 0
-        for i, end in zip(spaced, ends.tolist()):
-            found[i] = raw[begin:end]
-            begin = end
+        for first in range(0, len(spaced), PIECES_AT_ONCE):
+            some = spaced[first:first + PIECES_AT_ONCE]
+            ids = self.fresh(b"".join(pieces[i] for i in some))
+            ends = np.cumsum([len(pieces[i]) for i in some])
+            ends = 4 * np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, side="right")
+            raw, begin = ids.tobytes(), 0
+            for i, end in zip(some, ends.tolist()):
+                found[i] = raw[begin:end]
+                begin = end
         for i in new:
             if found[i] is None:
                 found[i] = self.fresh(pieces[i]).tobytes()
