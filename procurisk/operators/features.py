@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from procurisk.functions.columns import as_double, equals, is_in, is_late
 from procurisk.functions.ranking import exact_median, exact_quantile
+from procurisk.session import cut_lineage
 from procurisk.sources.schemas import DIM_SUPPLIERS, FACT_PURCHASE_ORDERS
 
 SCORE_MEANS = (("otd", "otd_score"), ("quality", "quality_score"), ("cost", "cost_score"),
@@ -132,8 +133,9 @@ def order_feature_table(orders: DataFrame, suppliers: DataFrame, products: DataF
     ``lead_median``) so new orders are featurised exactly as the training set;
     ``keep`` names source columns carried through after the label.
     """
-    base = order_model_table(orders, suppliers, products, scorecard, disruptions, network,
-                             as_of_year).persist()
+    base = order_model_table(orders, suppliers, products, scorecard, disruptions, network, as_of_year)
+    if fill is None or vocabulary is None:  # the joined rows are read several times
+        base = cut_lineage(base)
     if fill is None:
         p90 = exact_quantile(base, "total_value_usd", 0.9, "_p90")
         med = exact_median(base, "lead_time_days").withColumnRenamed("lead_time_days", "_lead_med")
