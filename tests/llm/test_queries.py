@@ -42,8 +42,8 @@ def corpus(spark, tmp_path_factory):
         lang = draw.choice(["en", "de"])
         text = " ".join(draw.choices(vocabulary[lang], k=draw.randrange(20, 60)))
         docs.append((i * 3, f"{text} {passage}, then {text}" if i % 10 == 0 else text, lang))
-    docs += [(1, None, "en"), (2, "", "en"), (4, " \t", None), (5, "12 34", "de"), (7, docs[3][1], "en"),
-             (8, docs[3][1] + " end", "en"), (10, "Ä🙂</s> <|endoftext|>\r\n x", "de")]
+    docs += [(1, None, "en"), (2, "", "en"), (4, " \t", None), (5, "12 34", "de"), (7, docs[3][1], docs[3][2]),
+             (8, docs[3][1] + " end", docs[3][2]), (10, "Ä🙂</s> <|endoftext|>\r\n x", "de")]
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
         "documents": spark.createDataFrame([(*d, "s") for d in docs], "doc_id long, text string, lang string, source string"),
@@ -146,4 +146,5 @@ def test_predictions(spark, corpus):
         assert toxic[doc_id].predicted == (toxic[doc_id].score >= 0.3)
         assert languages[doc_id].held_out == toxic[doc_id].held_out == graded[doc_id].held_out == held_out(doc_id)
     plain = [i for i in docs if i % 3 == 0 and i % 30]
-    assert all(languages[i].lang_pred == ("de" if {"der", "und", "das", "Haus"} & set(docs[i].split()) else "en") for i in plain)
+    expected = {i: "de" if {"der", "und", "das", "Haus"} & set(docs[i].split()) else "en" for i in plain}
+    assert {i: languages[i].lang_pred for i in plain} == expected
