@@ -1,20 +1,15 @@
 """Word sequences that occur together more often than their parts suggest.
 
-SON partitioning: the corpus is cut into shards that fit a task.  Each is mined
-completely at a support lowered to its share of the text; whatever is frequent in
-the corpus is frequent in at least one shard at this level.  The union of the
-shards' finds is then counted over the whole corpus, exactly.
-
-Single words and pairs are mined first.  Longer sequences are only looked for where
-all pairs in them are frequent, which keeps them few even in corpora of so many
-shards that the lowered support is a single occurrence.
+A sequence can only be frequent if all shorter ones in it are.  So words and pairs are
+counted over the whole corpus first, then the threes made of frequent pairs, then what
+is longer and made of frequent threes.  Tasks send one count for each sequence in their
+texts, so that what is sent grows in proportion to the corpus.
 
 Sequences are told apart by 64-bit hashes while they are counted.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,6 +26,8 @@ LONGEST = 5
 BEST = 2000
 SHARD_BYTES = 20 << 20
 """Text that a task mines at once; the last shard of a task may be half as large again."""
+ROWS = 1 << 16
+"""Counts that a task sends at once."""
 
 BREAK, BLANK = 0, 1
 SIGNS = np.arange(256, dtype=np.uint8)
@@ -118,7 +115,7 @@ def counted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     """The texts of each language, in lists that fit a task's memory unless one text alone doesn't.
 
-    A small rest is joined to the list before it, as its support would be very low.
+    A small rest is joined to the list before it, which saves counts.
     """
     whole: dict[str, list[bytes]] = {}
     held: dict[str, list[bytes]] = {}
@@ -138,44 +135,37 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]
     yield from whole.items()
 
 
-def locally_frequent(texts: DataFrame, support: int, shorter: np.ndarray | None = None) -> DataFrame:
-    """(hash) of all sequences that reach the lowered support in some shard.
+def frequent_sequences(texts: DataFrame, support: int, shortest: int, longest: int, shorter: np.ndarray | None = None) -> np.ndarray:
+    """A filter of all sequences of ``shortest`` to ``longest`` words with ``support`` occurrences in all languages together.
 
-    These are words and pairs, or with a filter of the frequent ones (``shorter``) all
-    longer sequences made of them.
+    With a filter of frequent ``shorter`` ones, only sequences made of these are counted.
     """
-    totals = {r.lang: r.size for r in texts.groupBy("lang").agg(F.sum(F.length("text")).alias("size")).collect()}
     known = texts.sparkSession.sparkContext.broadcast(shorter)
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, own in shards(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, own in shards(batches):
             found = []
-            least = max(1, math.ceil(support * sum(map(len, own)) / max(1, totals[lang])))
 
             def keep(n: int, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-                if n <= 2 and known.value is not None:
+                if n < shortest:
                     return may_hold(known.value, hashes)
-                if n > 2 and known.value is None:
-                    return np.zeros(len(places), bool)
-                values, counts = counted(hashes)
-                values = values[counts >= least]
-                found.append(values.view(np.int64))
-                if not len(values):
-                    return np.zeros(len(places), bool)
-                return values[np.minimum(np.searchsorted(values, hashes), len(values) - 1)] == hashes
+                if n <= longest:
+                    found.append(counted(hashes))
+                return np.full(len(places), n < longest)
 
             Words(own).sequences(keep)
-            for values in found:
-                yield pa.RecordBatch.from_arrays([pa.array(values)], ["hash"])
+            for values, counts in found:
+                for i in range(0, len(values), ROWS):
+                    yield pa.RecordBatch.from_arrays([pa.array(values[i:i + ROWS].view(np.int64)), pa.array(counts[i:i + ROWS], pa.int64())], ["hash", "n"])
 
-    return texts.mapInArrow(mine, "hash long")
+    counts = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return hash_filter(counts.filter(F.col("n") >= support), F.col("hash"))
 
 
-def count_sequences(texts: DataFrame, candidates: np.ndarray, longest: int) -> DataFrame:
+def count_sequences(texts: DataFrame, candidates: np.ndarray) -> DataFrame:
     """(lang, hash, phrase, n): occurrences in each language of the sequences that a filter lets through.
 
-    ``hash`` is null for the number of all words.  With sequences of up to two words,
-    ``phrase`` stays null.
+    ``hash`` is null for the number of all words.
     """
     bits = texts.sparkSession.sparkContext.broadcast(candidates)
 
@@ -187,8 +177,6 @@ def count_sequences(texts: DataFrame, candidates: np.ndarray, longest: int) -> D
             words, found = Words(own), []
 
             def keep(n: int, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-                if n > longest:
-                    return np.zeros(len(places), bool)
                 possible = may_hold(bits.value, hashes)
                 values, counts = counted(hashes[possible])
                 example = np.zeros(len(values), np.int64)
@@ -199,10 +187,9 @@ def count_sequences(texts: DataFrame, candidates: np.ndarray, longest: int) -> D
             words.sequences(keep)
             yield rows(lang, pa.nulls(1, pa.int64()), pa.nulls(1, pa.string()), pa.array([len(words)], pa.int64()))
             for n, values, counts, example in found:
-                for i in range(0, len(values), 1 << 16):
-                    part = slice(i, i + (1 << 16))
-                    phrases = words.phrases(example[part], n) if longest > 2 else pa.nulls(len(values[part]), pa.string())
-                    yield rows(lang, pa.array(values[part].view(np.int64)), phrases, pa.array(counts[part], pa.int64()))
+                for i in range(0, len(values), ROWS):
+                    part = slice(i, i + ROWS)
+                    yield rows(lang, pa.array(values[part].view(np.int64)), words.phrases(example[part], n), pa.array(counts[part], pa.int64()))
 
     return texts.mapInArrow(count, "lang string, hash long, phrase string, n long").groupBy("lang", "hash").agg(
         F.min("phrase").alias("phrase"), F.sum("n").alias("n"))
@@ -215,11 +202,10 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, text: str = "text"
     over punctuation or line ends.  A null language is named "und", a null text is empty.
     """
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).cast("binary").alias("text"))
-    pairs = count_sequences(texts, hash_filter(locally_frequent(texts, support), F.col("hash")), 2)
-    pairs = materialize(pairs.filter((F.col("n") >= support) & F.col("hash").isNotNull()).select("hash").distinct(), "frequent-pairs")
-    shorter = hash_filter(pairs, F.col("hash"))
-    longer = hash_filter(locally_frequent(texts, support, shorter), F.col("hash"))
-    counts = materialize(count_sequences(texts, shorter | longer, LONGEST).filter(
+    pairs = frequent_sequences(texts, support, 1, 2)
+    threes = pairs | frequent_sequences(texts, support, 3, 3, pairs)
+    candidates = threes | frequent_sequences(texts, support, 4, LONGEST, threes)
+    counts = materialize(count_sequences(texts, candidates).filter(
         (F.col("n") >= support) | F.col("hash").isNull()), "frequent-phrases")
     return (counts.filter("hash is not null").select("lang", "phrase", F.col("n").alias("f")),
             counts.filter("hash is null").select("lang", "n"))

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from procurisk.llm import collocations
 
 
@@ -41,6 +43,13 @@ def test_same_phrases_and_scores_however_texts_are_sharded(spark, monkeypatch):
         assert sorted(map(tuple, found)) == sorted(brute_force(texts, 9, 40))
 
 
+def test_rare_words_are_not_candidates_however_small_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SHARD_BYTES", 50)
+    texts = spark.createDataFrame([("en", f"often seen w{i}".encode()) for i in range(200)], "lang string, text binary")
+    found = collocations.frequent_sequences(texts.repartition(4), 100, 1, 2)
+    assert np.unpackbits(found).sum() == 3  # often, seen and both together
+
+
 def test_products_beyond_64_bits(spark, monkeypatch):
     phrases = spark.createDataFrame([("en", "a", 10**13), ("en", "b", 10**13), ("en", "a b", 10**12)], "lang string, phrase string, f long")
     words = spark.createDataFrame([("en", 10**15 + 7)], "lang string, n long")
