@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from procurisk.functions.columns import count_if, equals, half_even, is_in, pct
 from procurisk.operators.scoring import TIER_BOUNDS
+from procurisk.sources.tables import distinct_rows
 
 URGENT = {name: hours for name, order, _, _, hours in TIER_BOUNDS if order >= 3}
 """Hours within which someone must respond, for the risk levels that need it at once."""
@@ -50,7 +51,7 @@ def procurement_action_tracker(scored: DataFrame, orders: DataFrame) -> DataFram
     the one that did so most often, ties to the lowest id.  The two best suppliers of
     each product are enough to know the best other one for every order.
     """
-    proven = orders.dropDuplicates().filter(
+    proven = distinct_rows(orders).filter(
         "status = 'Delivered' and on_time_delivery = 'Y' and product_id is not null and supplier_id is not null")
     deliveries = proven.groupBy("product_id", "supplier_id").agg(F.count("*").alias("n"))
     place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("n"), "supplier_id"))

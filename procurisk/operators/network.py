@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from procurisk.functions.columns import count_if, equals, millions, where_equals
 from procurisk.session import cut_lineage
+from procurisk.sources.tables import distinct_rows
 
 SUPPLIER_KEYS = ["supplier_id", "supplier_name", "continent", "tier", "risk_band"]
 
@@ -164,7 +165,7 @@ def disruption_ripple(disruptions: DataFrame, network: DataFrame, orders: DataFr
         following = newest.join(depends, "supplier_id").select(F.col("dependent").alias("supplier_id"), F.col("hops") + 1)
         newest = cut_lineage(following.distinct().join(reached, "supplier_id", "left_anti").toDF("supplier_id", "hops"))
         reached = reached.union(newest)
-    value = orders.dropDuplicates().groupBy("supplier_id").agg(F.count("*").alias("orders"), F.sum("total_value_usd").alias("value"))
+    value = distinct_rows(orders).groupBy("supplier_id").agg(F.count("*").alias("orders"), F.sum("total_value_usd").alias("value"))
     return reached.join(value, "supplier_id", "left").select(
         "supplier_id", "hops", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
         F.coalesce("value", F.lit(0)).cast("decimal(38,2)").alias("order_value"))

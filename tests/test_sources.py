@@ -3,8 +3,8 @@
 from pyspark.sql import functions as F
 
 from procurisk.sources.schemas import TABLES
-from procurisk.sources.tables import (Tables, conform_schema, json_round_trip, read_csv_table,
-                                      register_tables, write_csv_table)
+from procurisk.sources.tables import (Tables, conform_schema, distinct_rows, json_round_trip,
+                                      read_csv_table, register_tables, write_csv_table)
 
 
 def test_register_tables_and_sql(spark, sf001):
@@ -32,3 +32,13 @@ def test_conform_supplies_defaults(spark):
     raw = spark.createDataFrame([("PO1", "5")], "po_id string, delay_days string")
     row = conform_schema(raw, "fact_purchase_orders").first()
     assert row.delay_days == 5 and row.on_time_delivery == "Y" and row.status is None
+
+
+def test_distinct_rows_are_compared_only_after_they_are_dealt_by_content(spark, tmp_path):
+    rows = [("a", None), ("a", None), (None, None), (None, None), ("a", 1), ("b", 1)]
+    spark.createDataFrame(rows, "k string, v int").write.parquet(str(tmp_path / "t"))
+    kept = distinct_rows(spark.read.parquet(str(tmp_path / "t")))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(set(rows), key=str)
+    plan = kept._jdf.queryExecution().sparkPlan().toString() + kept._jdf.queryExecution().executedPlan().toString()
+    before_exchange = plan[plan.rindex("Exchange"):]
+    assert "hashpartitioning(k" in before_exchange and "HashAggregate" not in before_exchange
