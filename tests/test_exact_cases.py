@@ -133,7 +133,7 @@ def test_supplier_ranking_is_written_by_several_tasks(spark, sf001, tmp_path):
     assert len(files) > 1 and len(risks) > 1 and risks == sorted(risks, reverse=True)
 
 
-def test_weekly_refresh_adds_only_what_is_new(spark, sf001, tmp_path):
+def test_weekly_refresh_adds_only_what_is_new(spark, sf001, tmp_path, monkeypatch):
     """Four runs: a first load, a correction with one new order, nothing new, and one after a stop between the tables."""
     tables = Tables(spark, sf001)
     for name in ("dim_suppliers", "dim_products", "fact_supplier_scorecard", "fact_disruptions", "fact_supplier_network"):
@@ -159,8 +159,11 @@ def test_weekly_refresh_adds_only_what_is_new(spark, sf001, tmp_path):
 
     files = [fresh.selectExpr("* except (po_id)", f"'PO99999999{n}' po_id", f"{n} file_no") for n in (2, 1)]
     arrivals = files[0].unionByName(files[1]).unionByName(changed.selectExpr("*", "2 file_no"))
+    passes, score = [], training.score_versions
+    monkeypatch.setattr(training, "score_versions", lambda *args, **kwargs: passes.append(1) or score(*args, **kwargs))
     fact = training.score_arrivals(spark, str(tmp_path), arrivals, places[0], str(tmp_path / "weeks"), str(tmp_path / "weekly-fact"))
     late = {r.po_id: r.po_key for r in fact.filter(f"po_key > {first + len(added)}").collect()}
+    assert len(passes) == 1  # the files are added one by one, but scored together
     assert late == {"PO999999991": first + len(added) + 1, "PO999999992": first + len(added) + 2}
 
 
