@@ -1,6 +1,6 @@
 """Order upserts: an update replaces every row of its key; the latest update wins."""
 
-from procurisk.streaming.orders import merge_purchase_orders
+from procurisk.streaming.orders import merge_purchase_orders, upsert_in_arrival_order
 
 
 def test_merge_replaces_by_key_with_latest_update(spark):
@@ -21,3 +21,12 @@ def test_merge_replaces_by_key_with_latest_update(spark):
                   + [v[0] for v in latest.values()])
     assert got == want
     assert merged.columns == current.columns
+
+
+def test_rows_are_dealt_before_versions_are_compared(spark, tmp_path):
+    rows = [(f"PO{i % 7}", i, "x") for i in range(20)]
+    spark.createDataFrame(rows, "po_id string, quantity_ordered int, status string").write.parquet(str(tmp_path / "orders"))
+    merged = upsert_in_arrival_order(spark.read.parquet(str(tmp_path / "orders")))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
+    assert merged.count() == 7
