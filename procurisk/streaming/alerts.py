@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from procurisk.streaming.orders import STATE_CONF
 
 ARRIVAL = ("arrival_id long, file_no int, po_id string, supplier_id string, delay_days int, "
            "total_value_usd decimal(18,2), on_time_delivery string")
+ARRIVAL_COLUMNS = [column.split()[0] for column in ARRIVAL.split(", ")]
 ALERT = ("arrival_id long, file_no int, po_id string, supplier_id string, delay_days int, "
          "total_value_usd decimal(18,2), previous_flag string, previous_file_no int")
 LAST_VERSION = "flag string, file_no int"
@@ -19,16 +21,17 @@ LAST_VERSION = "flag string, file_no int"
 
 def late_turns(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Versions of one order that are late after one that was not; the last version is kept for the next batch."""
-    rows = pd.concat(batches).sort_values("arrival_id")
+    # Most orders have a version or two, for which sorting plain tuples takes far less than a data frame's methods.
+    rows = sorted((row for batch in batches for row in zip(*[batch[c].tolist() for c in ARRIVAL_COLUMNS])), key=itemgetter(0))
     seen, alerts = state.getOption, []
-    for row in rows.itertuples(index=False):
-        flag = row.on_time_delivery if isinstance(row.on_time_delivery, str) else None
+    for row in rows:
+        flag = row[6] if isinstance(row[6], str) else None
         if seen is not None and flag == "N" and seen[0] != "N":
             alerts.append((*row[:6], *seen))
-        seen = flag, int(row.file_no)
+        seen = flag, int(row[1])
     state.update(seen)
     if alerts:
-        found = pd.DataFrame(alerts, columns=[*rows.columns[:6], "previous_flag", "previous_file_no"], dtype=object)
+        found = pd.DataFrame(alerts, columns=[*ARRIVAL_COLUMNS[:6], "previous_flag", "previous_file_no"], dtype=object)
         yield found.astype({"arrival_id": "int64", "file_no": "int32", "delay_days": "Int32", "previous_file_no": "int32"})
 
 
